@@ -83,3 +83,15 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], tiebreak: list[str], mode: str = "overwrite") -> None:
+    """Write ``df`` partitioned into folders, with few files per folder and no huge task.
+
+    Rows are range-partitioned on the folder columns plus ``tiebreak`` columns: each task
+    holds a contiguous run of folders (so it writes few files), and a folder with very
+    many rows is split across tasks because the tie-break columns continue the range.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in partition_by + tiebreak])
+    ranged.write.mode(mode).partitionBy(*partition_by).parquet(path)
