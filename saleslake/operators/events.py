@@ -49,25 +49,33 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket
     lone = ev.where(F.col("session_id").isNull() & F.col("customer_id").isNull()).withColumn(
         "session_key", F.concat(F.lit("#"), F.col("event_id"))
     )
-    inferred = _gap_sessions(
-        ev.where(F.col("session_id").isNull() & F.col("customer_id").isNotNull()), gap_seconds, bucket_seconds
-    )
+    inferred = gap_sessions(
+        ev.where(F.col("session_id").isNull() & F.col("customer_id").isNotNull()), "customer_id", gap_seconds, bucket_seconds
+    ).withColumn("session_key", F.concat(F.col("customer_id"), F.lit("#"), F.col("session_start")))
     cols = [*ev.columns, "session_key"]
     return keyed.select(*cols).unionByName(lone.select(*cols)).unionByName(inferred.select(*cols))
 
 
-def _gap_sessions(ev: DataFrame, gap_seconds: int, bucket_seconds: int) -> DataFrame:
+def gap_sessions(
+    ev: DataFrame, key: str, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
+    """Add ``session_start``: the event_id opening the gap-separated piece of ``key``'s events.
+
+    Events (``event_ts``, ``event_id``) of one key are ordered by time, then id; a piece
+    starts at the first event and wherever the gap from the previous event exceeds
+    ``gap_seconds``.
+    """
     secs = F.unix_micros("event_ts") / 1_000_000
     ev = ev.withColumn("__bucket", F.floor(secs / bucket_seconds))
     order = [F.col("event_ts"), F.col("event_id")]
-    in_bucket = Window.partitionBy("customer_id", "__bucket").orderBy(*order)
+    in_bucket = Window.partitionBy(key, "__bucket").orderBy(*order)
     ev = ev.withColumn("__prev_ts", F.lag("event_ts").over(in_bucket))
     # Last event of each bucket, carried to the next bucket that has events.
-    last = ev.groupBy("customer_id", "__bucket").agg(F.max("event_ts").alias("__last_ts"))
+    last = ev.groupBy(key, "__bucket").agg(F.max("event_ts").alias("__last_ts"))
     carry = last.withColumn(
-        "__carried_ts", F.lag("__last_ts").over(Window.partitionBy("customer_id").orderBy("__bucket"))
-    ).select("customer_id", "__bucket", "__carried_ts")
-    ev = ev.join(carry, ["customer_id", "__bucket"])
+        "__carried_ts", F.lag("__last_ts").over(Window.partitionBy(key).orderBy("__bucket"))
+    ).select(key, "__bucket", "__carried_ts")
+    ev = ev.join(carry, [key, "__bucket"])
     prev = F.coalesce(F.col("__prev_ts"), F.col("__carried_ts"))
     gap = F.unix_micros("event_ts") - F.unix_micros(prev)
     ev = ev.withColumn("__starts", prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
@@ -76,16 +84,17 @@ def _gap_sessions(ev: DataFrame, gap_seconds: int, bucket_seconds: int) -> DataF
         "__start_in_bucket", F.last(start_id, ignorenulls=True).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     )
     # The session start that is still open at the end of each bucket, carried forward.
-    open_start = ev.groupBy("customer_id", "__bucket").agg(
+    open_start = ev.groupBy(key, "__bucket").agg(
         F.max_by(F.when(F.col("__starts"), F.col("event_id")), F.when(F.col("__starts"), F.struct(*order))).alias("__last_start")
     )
-    w_buckets = Window.partitionBy("customer_id").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    w_buckets = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     open_start = open_start.withColumn("__open_start", F.last("__last_start", ignorenulls=True).over(w_buckets)).select(
-        "customer_id", "__bucket", "__open_start"
+        key, "__bucket", "__open_start"
     )
-    ev = ev.join(open_start, ["customer_id", "__bucket"])
+    ev = ev.join(open_start, [key, "__bucket"])
     first_id = F.coalesce(F.col("__start_in_bucket"), F.col("__open_start"))
-    return ev.withColumn("session_key", F.concat(F.col("customer_id"), F.lit("#"), first_id))
+    helpers = ["__bucket", "__prev_ts", "__carried_ts", "__starts", "__start_in_bucket", "__open_start"]
+    return ev.withColumn("session_start", first_id).drop(*helpers)
 
 
 def session_summary(sessionized: DataFrame) -> DataFrame:
