@@ -246,3 +246,18 @@ ranked as (
 select month, category, order_currency, rank, product_id, revenue, units
 from ranked where rank <= 10
 """
+
+DAILY_SALES = f"""
+with {ENRICHED}
+select order_date, channel, category, order_currency,
+{DAILY_SALES_MEASURES}
+from enriched
+group by all
+"""
+
+INCREMENTAL_ORDERS_ENRICHED = f"""
+with {ENRICHED.replace("currency, payment_method, channel\n    from order_lines", "currency, payment_method, channel, source_file\n    from order_lines").replace("o.currency as order_currency, o.payment_method, o.channel,", "o.currency as order_currency, o.payment_method, o.channel, o.source_file,")}
+select source_file, order_id, order_timestamp, customer_id, product_id, quantity, order_unit_price,
+       line_total, order_currency, category, product_active, loyalty_tier
+from enriched
+"""
