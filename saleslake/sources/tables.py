@@ -41,8 +41,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a fact table over the session's cores when its files give fewer partitions.
+
+    Large inputs already have many more file splits than cores, so this is then a no-op;
+    a small table stored as one row group would otherwise be processed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "order_lines")
+    return spread(read_table(spark, tables_dir, "order_lines"))
 
 
 def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +64,7 @@ def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def web_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "web_events")
+    return spread(read_table(spark, tables_dir, "web_events"))
 
 
 def order_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
