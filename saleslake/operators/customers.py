@@ -46,7 +46,8 @@ def customer_rfm_scores(value: DataFrame) -> DataFrame:
 def top_customers_by_spend(value: DataFrame, customers: DataFrame, k: int = 100) -> DataFrame:
     order = [F.col("total_spend").desc_nulls_last(), F.col("customer_id").asc()]
     top = top_k(value, ["order_currency"], order, k, bucket_cols=["customer_id"])
-    tiers = customers.groupBy("customer_id").agg(
+    ranked_ids = top.select("customer_id").distinct()
+    tiers = customers.join(ranked_ids, "customer_id", "left_semi").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("__rows"), F.first("loyalty_tier").alias("__tier")
     )
     joined = top.join(tiers, "customer_id", "left")
