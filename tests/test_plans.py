@@ -22,7 +22,7 @@ def test_gold_reads_only_the_columns_it_needs(spark, sf001, tmp_path):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
-    cols = sorted(c.split(":")[0] for c in schema.split(","))
+    cols = sorted(re.findall(r"(\w+):", schema))
     assert cols == sorted(["order_id", "order_timestamp", "quantity", "line_total", "order_currency", "channel", "category"])
 
 
