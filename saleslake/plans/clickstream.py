@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.operators import approx, attribution, events, orders, sales, sampling
+from saleslake.operators import approx, attribution, events, orders, sampling
 from saleslake.plans.gold import enriched_lines
 from saleslake.sources import tables
 
