@@ -30,7 +30,7 @@ def read_export_lines(spark: SparkSession, folder: str, relative_to: str | None
     A missing folder gives no rows.
     """
     try:
-        files = spark.read.option("wholetext", True).option("pathGlobFilter", "part-*").text(folder)
+        files = spark.read.text(folder, wholetext=True, pathGlobFilter="part-*")
         files = files.select(file_path(relative_to).alias("path"), "value")
         files.schema  # resolves the folder now, so a missing one is caught here
     except AnalysisException as exc:

@@ -108,3 +108,54 @@ def test_landing_a_batch_twice_leaves_one_file(spark, sf0001, tmp_path):
     text = open(os.path.join(folder, "orders_extra_20260701030405.csv"), "rb").read()
     assert text.startswith(HEADER.encode() + b"\n") and b"\r" not in text
     assert first[0]["order_id"].startswith("ORD-20260701030405-000")
+
+
+def test_landing_file_check_classifies_files(spark):
+    from saleslake.operators.files import landing_file_check
+
+    # Made-up file contents for the test.
+    rows = [
+        ("raw/orders/year=2026/month=06/day=01/a.CSV", ("﻿" + HEADER + "\r\nO1,x\r\n\r\n  \nO2,y\n").encode()),
+        ("landing/p/b.csv", b"customer_id,order_id\nC,O\n"),
+        ("raw/orders/year=2026/month=06/day=01/_SUCCESS", b""),
+        ("raw/orders/year=2026/month=06/day=01/.a.csv.crc", b"\x00\x01"),
+        ("raw/orders/year=2026/month=06/day=02/empty.csv", b""),
+        ("raw/web_events/year=2026/month=06/day=01/e.jsonl", b"{}\n"),
+        ("raw/docs/readme.txt", b"note"),
+        ("raw/customers/customers.csv", b"customer_id\n"),
+    ]
+    df = spark.createDataFrame(rows, "path string, content binary")
+    got = {r["path"]: r for r in landing_file_check(df).collect()}
+    a = got["raw/orders/year=2026/month=06/day=01/a.CSV"]
+    assert (a["kind"], a["header"], a["header_ok"], a["data_lines"]) == ("orders_csv", HEADER, True, 2)
+    b = got["landing/p/b.csv"]
+    assert (b["kind"], b["header_ok"], b["data_lines"]) == ("orders_csv", False, 1)
+    kinds = {p: r["kind"] for p, r in got.items()}
+    assert kinds["raw/orders/year=2026/month=06/day=01/_SUCCESS"] == "hidden"
+    assert kinds["raw/orders/year=2026/month=06/day=01/.a.csv.crc"] == "hidden"
+    assert kinds["raw/orders/year=2026/month=06/day=02/empty.csv"] == "empty"
+    assert kinds["raw/web_events/year=2026/month=06/day=01/e.jsonl"] == "events_jsonl"
+    assert kinds["raw/docs/readme.txt"] == "other" and kinds["raw/customers/customers.csv"] == "other"
+    assert got["raw/docs/readme.txt"]["header"] is None
+
+
+def test_events_to_parquet_quarantines_broken_lines(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    # Made-up event lines for the test, including broken and unknown-field ones.
+    write(root, "raw/web_events/year=2026/month=06/day=01/e.jsonl", (
+        '{"event_id":"E1","event_timestamp":"2026-06-01T10:00:00Z","event_type":"search","search_term":"lamp","extra":1}\n'
+        "\n"
+        '{"event_id":"E2","event_timestamp":"2026-06-01T10:05:00Z","event_type":"page_view"\n'
+        '{"event_id":"E1","event_timestamp":"2026-06-01T10:00:00Z","event_type":"search","search_term":"lamp"}\r\n'
+        "[1,2]\n"
+    ).encode())
+    write(root, "raw/web_events/year=2026/month=06/day=01/.hidden.jsonl", b'{"event_id":"H"}\n')
+    write(root, "raw/web_events/.staging.tmp", b"x")
+    out = file_jobs.bronze_events_to_parquet(spark, root, str(tmp_path / "out")).collect()
+    assert sorted(r["event_id"] for r in out) == ["E1", "E1"]
+    e1 = out[0]
+    assert e1["page"] is None and e1["search_term"] == "lamp" and (e1["year"], e1["month"], e1["day"]) == (2026, 6, 1)
+    assert e1["event_timestamp"] == datetime(2026, 6, 1, 10, 0)
+    bad = spark.read.parquet(str(tmp_path / "out" / "events_quarantine")).collect()
+    assert sorted(r["line_no"] for r in bad) == [3, 5]
+    assert all(r["path"].endswith("e.jsonl") for r in bad)

@@ -34,3 +34,4 @@ def test_export_lines_are_sorted_and_complete(spark, sf001):
     body = [r["line"] for r in lines if r["line"].strip()]
     assert len(body) == summary
     assert all(r["path"].startswith("dashboard/daily_sales_summary_json/part-") for r in lines)
+    assert [r["line_no"] for r in lines] == list(range(1, len(lines) + 1))
