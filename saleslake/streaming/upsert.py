@@ -1,9 +1,10 @@
 """Exactly-once upserts into Parquet tables from a stream, without a table format.
 
 Each micro-batch is reduced to partial rows (for example one row per order and day),
-written below ``deltas/<key>=<value>/batch_id=<id>/`` with dynamic partition overwrite. A
-replayed batch (same id, same input) therefore replaces its own files instead of adding
-to them. Then every key value the batch touched is rebuilt from all partial rows stored
+written to its own folder ``deltas/batch_id=<id>/``, range-partitioned and sorted by key so
+that a batch makes few files and Parquet row-group statistics let later reads skip the
+keys they do not need. A replayed batch (same id, same input) replaces its own folder
+instead of adding to it. Then every key value the batch touched is rebuilt from all partial rows stored
 for it and replaces that key's partition of the output table. Untouched partitions are
 never rewritten, so late rows for old keys cost a rebuild of those keys only.
 """
@@ -20,7 +21,14 @@ BATCH = "batch_id"
 
 
 def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    """Replace the given partitions only, writing few files per partition.
+
+    Rows are range-partitioned on the partition columns plus a row hash, so each task
+    writes a contiguous run of partitions and a very large partition is split over tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in cols], F.xxhash64(*[F.col(c) for c in df.columns]))
+    ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
 class PartitionRebuild:
@@ -49,11 +57,14 @@ class PartitionRebuild:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parts = self.partials(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        schema = parts.schema
-        _overwrite_partitions(parts, self.deltas_path, [self.key, BATCH])
-        stored = spark.read.schema(schema).parquet(self.deltas_path)
-        touched = [r[0] for r in stored.where(F.col(BATCH) == batch_id).select(self.key).distinct().collect()]
+        parts = self.partials(batch)
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        batch_path = f"{self.deltas_path}/{BATCH}={batch_id}"
+        ranged = parts.repartitionByRange(n, F.col(self.key), F.xxhash64(*[F.col(c) for c in parts.columns]))
+        ranged.sortWithinPartitions(self.key).write.mode("overwrite").parquet(batch_path)
+        schema = T.StructType(parts.schema.fields + [T.StructField(BATCH, T.LongType())])
+        touched = [r[0] for r in spark.read.parquet(batch_path).select(self.key).distinct().collect()]
+        stored = spark.read.schema(schema).option("basePath", self.deltas_path).parquet(self.deltas_path)
         if not touched:
             return
         cond = F.col(self.key).isin([t for t in touched if t is not None])
