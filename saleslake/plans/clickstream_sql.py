@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the clickstream jobs return."""
+"""SQL (DuckDB dialect) stating what the clickstream jobs return."""
 
 DEDUP = """
 dedup as (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the dashboard jobs return."""
+"""SQL (DuckDB dialect) stating what the dashboard jobs return."""
 
 OBJECTS = """
 objects as (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the file-zone jobs return over ``lake_files``."""
+"""SQL (DuckDB dialect) stating what the file-zone jobs return over ``lake_files``."""
 
 LIST_LAKE_FILES = """
 select case when contains(path, '/') then regexp_extract(path, '^(.*)/[^/]*$', 1) else '' end as directory,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the gold jobs return.
+"""SQL (DuckDB dialect) stating what the gold jobs return.
 
 Each constant is a complete query over the lake's tables registered as views under
 their names (``order_lines``, ``customer_master``, ``product_catalog``). Timestamps are

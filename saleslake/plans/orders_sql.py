@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the order- and customer-level jobs return."""
+"""SQL (DuckDB dialect) stating what the order- and customer-level jobs return."""
 
 from saleslake.plans.gold_sql import ENRICHED
 

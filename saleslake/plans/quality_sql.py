@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the validation and data-quality jobs return."""
+"""SQL (DuckDB dialect) stating what the validation and data-quality jobs return."""
 
 from saleslake.plans.gold_sql import DAILY_SALES_MEASURES, ENRICHED
 

@@ -1,4 +1,4 @@
-"""Gold jobs against their reference SQL on the sf0.01 tables."""
+"""Gold jobs against their SQL statement of the result on the sf0.01 tables."""
 
 import pytest
 
@@ -25,5 +25,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, sf001, job, sql):
+def test_matches_sql(spark, sf001, job, sql):
     assert assert_same_rows(job(spark, sf001), sf001, sql) > 0
