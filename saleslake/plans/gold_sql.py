@@ -5,6 +5,17 @@ their names (``order_lines``, ``customer_master``, ``product_catalog``). Timesta
 returned as UTC wall-clock values and averages as doubles rounded to six places.
 """
 
+
+
+def half_up(num: str, den: str, shift: int, places: int) -> str:
+    """``num * 10^shift / den`` rounded half away from zero to ``places`` decimals, in exact
+    integer arithmetic (``num`` and ``den`` are integer expressions), as a double."""
+    units = (
+        f"(sign({num}) * sign({den}) * ((2 * abs({num}) * {10 ** shift} + abs({den})) // (2 * abs({den}))))"
+    )
+    return f"(case when {den} <> 0 then {units} / {10 ** places}.0 end)"
+
+
 ENRICHED = """
 typed_orders as (
     select order_id,
@@ -45,11 +56,11 @@ select order_id, order_timestamp, customer_id, product_id, quantity, order_unit_
 from enriched
 """
 
-DAILY_SALES_MEASURES = """
+DAILY_SALES_MEASURES = f"""
        count(distinct order_id) as order_count,
        cast(sum(quantity) as bigint) as units_sold,
        sum(line_total) as gross_sales,
-       round(avg(line_total), 6) as avg_line_total
+       {half_up("sum(cast(line_total * 100 as hugeint))", "count(line_total)", 4, 6)} as avg_line_total
 """
 
 DAILY_SALES_SUMMARY = f"""
@@ -115,7 +126,7 @@ grouped as (
     group by all
 )
 select month, tier, order_currency, customers, orders, sales,
-       case when orders > 0 then round(sales / orders, 2) end as avg_order_value
+       {half_up("cast(sales * 100 as hugeint)", "orders", 0, 2)} as avg_order_value
 from grouped
 """
 

@@ -1,6 +1,6 @@
 """SQL (DuckDB dialect) stating what the validation and data-quality jobs return."""
 
-from saleslake.plans.gold_sql import DAILY_SALES_MEASURES, ENRICHED
+from saleslake.plans.gold_sql import DAILY_SALES_MEASURES, ENRICHED, half_up
 
 STRIP = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
 BLANK_CUSTOMER = f"(customer_id is null or {STRIP.format('customer_id')} = '')"
@@ -104,7 +104,7 @@ where product_id is not null
 group by product_id
 """
 
-PRICE_MISMATCH_LINES = """
+PRICE_MISMATCH_LINES = f"""
 with o as (
     select order_id, source_file, product_id, cast(unit_price as decimal(10,2)) as order_price from order_lines
 ), p as (
@@ -112,7 +112,7 @@ with o as (
 )
 select o.order_id, o.source_file, o.product_id, o.order_price, p.catalog_price,
        cast(o.order_price - p.catalog_price as decimal(11,2)) as difference,
-       cast(round((o.order_price - p.catalog_price) / p.catalog_price, 4) as decimal(12,4)) as pct
+       {half_up("cast((o.order_price - p.catalog_price) * 100 as hugeint)", "cast(p.catalog_price * 100 as hugeint)", 4, 4)} as pct
 from o join p on o.product_id = p.product_id
 where o.order_price is not null and p.catalog_price is not null and o.order_price <> p.catalog_price
 """
