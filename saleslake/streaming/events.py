@@ -134,3 +134,17 @@ def session_activity_upsert(root: str, buckets: int = SESSION_BUCKETS) -> Partit
 
 def run_upsert(events: DataFrame, handler: PartitionRebuild, checkpoint: str) -> None:
     run_available(events.writeStream.foreachBatch(handler), checkpoint)
+
+
+def closed_windows(counts: DataFrame, lateness_seconds: int = 4 * 86400) -> DataFrame:
+    """The 5-minute count rows whose window can no longer change.
+
+    A window is closed once it ends at least ``lateness_seconds`` before the newest window
+    seen, because no event arrives later than that. The counts table has one row per
+    window and event type, so its size follows time, not traffic.
+    """
+    newest = counts.agg(F.max("window_start")).first()[0]
+    if newest is None:
+        return counts
+    limit = F.timestamp_micros(F.unix_micros(F.lit(newest)) - F.lit(lateness_seconds * 1_000_000))
+    return counts.where(F.col("window_end") <= limit)

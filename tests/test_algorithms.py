@@ -136,3 +136,21 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     h(b1, 1)
     got = {r["day"]: (r["ids"], r["v"]) for r in h.read(spark).collect()}
     assert got == {1: (2, 13), 2: (1, 5)}
+
+
+def test_only_windows_past_the_lateness_are_closed(spark):
+    from saleslake.streaming.events import closed_windows, event_count_partials, event_counts_from_partials
+
+    # Made-up events for the test: one copy delivered twice, one event five days later.
+    rows = [
+        ("E1", "2026-01-01T00:01:00Z", "c1", "page_view"),
+        ("E1", "2026-01-01T00:01:00Z", "c1", "page_view"),
+        ("E2", "2026-01-01T00:03:00Z", None, "page_view"),
+        ("E3", "2026-01-06T00:00:00Z", "c2", "search"),
+    ]
+    batch = spark.createDataFrame(rows, "event_id string, event_timestamp string, customer_id string, event_type string")
+    counts = event_counts_from_partials(event_count_partials(batch))
+    got = {(str(r["window_start"]), r["event_type"]): (r["events"], r["visitors"]) for r in counts.collect()}
+    assert got == {("2026-01-01 00:00:00", "page_view"): (2, 1), ("2026-01-06 00:00:00", "search"): (1, 1)}
+    closed = [(str(r["window_start"]), r["event_type"]) for r in closed_windows(counts).collect()]
+    assert closed == [("2026-01-01 00:00:00", "page_view")]
