@@ -70,8 +70,11 @@ def customer_identity_groups(customers: DataFrame, max_rounds: int = 1000) -> Da
     """Connected components of customer ids linked by a shared normalized email.
 
     Labels propagate over the id-email graph: each email takes the smallest label of its
-    ids, each id the smallest label of its emails, until no label changes. Every round is
-    written to the checkpoint folder, so the plan never grows with the number of rounds.
+    ids, each id the smallest label of its emails, and then the label of its label (pointer
+    jumping, which shortens long chains geometrically), until no label changes. Labels
+    are always ids of the same component, so the fixpoint is the component's smallest id.
+    Every round is written to the checkpoint folder, so the plan never grows with the
+    number of rounds.
     """
     checkpoint_root(customers.sparkSession)
     ids = customers.select("customer_id").distinct()
@@ -85,12 +88,21 @@ def customer_identity_groups(customers: DataFrame, max_rounds: int = 1000) -> Da
     for _ in range(max_rounds):
         email_label = edges.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("email_label"))
         offered = edges.join(email_label, "email").groupBy("customer_id").agg(F.min("email_label").alias("offer"))
+        stepped = labels.join(offered, "customer_id", "left").select(
+            "customer_id", "label", F.least("label", F.coalesce("offer", "label")).alias("__new")
+        )
+        jumps = stepped.select(F.col("customer_id").alias("__via"), F.col("__new").alias("__jump"))
         updated = (
-            labels.join(offered, "customer_id", "left")
+            stepped.join(jumps, stepped["__new"] == jumps["__via"], "left")
+            .select(
+                "customer_id",
+                F.least("__new", F.coalesce("__jump", "__new")).alias("__next"),
+                "label",
+            )
             .select(
                 "customer_id",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("__changed"),
+                F.col("__next").alias("label"),
+                (F.col("__next") < F.col("label")).alias("__changed"),
             )
             .checkpoint()
         )

@@ -154,3 +154,16 @@ def test_only_windows_past_the_lateness_are_closed(spark):
     assert got == {("2026-01-01 00:00:00", "page_view"): (2, 1), ("2026-01-06 00:00:00", "search"): (1, 1)}
     closed = [(str(r["window_start"]), r["event_type"]) for r in closed_windows(counts).collect()]
     assert closed == [("2026-01-01 00:00:00", "page_view")]
+
+
+def test_identity_groups_follow_a_long_chain(spark):
+    # Made-up customers: C00 and C01 share one address, C01 and C02 the next, and so on.
+    rows = []
+    for i in range(60):
+        rows.append((f"C{i:02d}", f"link{i}@x.com"))
+        rows.append((f"C{i + 1:02d}", f"LINK{i}@x.com "))
+    rows.append(("D01", "alone@x.com"))
+    df = spark.createDataFrame(rows, "customer_id string, email string")
+    got = {r["customer_id"]: (r["group_id"], r["group_size"]) for r in customers.customer_identity_groups(df).collect()}
+    assert got["D01"] == ("D01", 1)
+    assert {v for k, v in got.items() if k != "D01"} == {("C00", 61)}
