@@ -25,3 +25,39 @@ select 'customers', '', count(*) from customer_master
 union all
 select 'products', '', count(*) from product_catalog
 """
+
+LANDING_FILE_CHECK = """
+with f as (
+    select path, content, regexp_extract(path, '[^/]*$') as name, octet_length(content) as size
+    from lake_files
+),
+k as (
+    select *,
+           case when starts_with(name, '.') or starts_with(name, '_') then 'hidden'
+                when size = 0 then 'empty'
+                when ends_with(lower(name), '.csv') and (starts_with(path, 'raw/orders/') or starts_with(path, 'landing/'))
+                     then 'orders_csv'
+                when ends_with(lower(name), '.jsonl') then 'events_jsonl'
+                else 'other' end as kind
+    from f
+),
+t as (
+    select path, kind,
+           case when kind = 'orders_csv' then string_split(decode(content), chr(10)) end as lines
+    from k
+),
+h as (
+    select path, kind, lines,
+           regexp_replace(regexp_replace(lines[1], '^' || chr(65279), ''), chr(13) || '$', '') as first_line
+    from t
+)
+select path, kind,
+       case when kind = 'orders_csv' then first_line end as header,
+       case when kind = 'orders_csv'
+            then first_line = 'order_id,order_timestamp,customer_id,product_id,quantity,unit_price,currency,payment_method,channel'
+       end as header_ok,
+       case when kind = 'orders_csv'
+            then cast(len(list_filter(lines[2:], lambda s: trim(regexp_replace(s, '\\s', ' ', 'g')) <> '')) as bigint)
+       end as data_lines
+from h
+"""
