@@ -237,11 +237,11 @@ def one_of_each(documents: DataFrame) -> DataFrame:
 
     Of a repeated row (same doc_id and text) one stays.
     """
-    chosen = text_classes(documents).where("chosen").select("node", F.col("class_id").alias("doc_id"))
+    chosen = text_classes(documents).where("chosen").select(F.col("node").alias("own_node"), F.col("class_id").alias("own_id"))
     rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"), "doc_id", node_of(documents["text"]).alias("node"))
-    same = lambda other: (rows["node"] == other["node"]) & rows["doc_id"].eqNullSafe(other["doc_id"])
-    times = rows.join(chosen, same(chosen), "left_semi").groupBy("node", "doc_id").count()
-    kept = rows.join(times, same(times)).select("row", times["node"], "count")
+    same = lambda other: (rows["node"] == other["own_node"]) & rows["doc_id"].eqNullSafe(other["own_id"])
+    times = rows.join(chosen, same(chosen)).groupBy("own_node", "own_id").count()
+    kept = rows.join(times, same(times)).select("row", "node", "count")
     once = kept.where("count = 1").select("row.*")
     again = kept.where("count > 1").dropDuplicates(["node"]).select("row.*")
     return once.unionByName(again).unionByName(rows.where("node is null").select("row.*"))
