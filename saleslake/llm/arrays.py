@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 #: Bytes that separate words: blank, tab, line feed, vertical tab, form feed, return.
 SPACE_BYTES = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
 #: Bytes of text hashed at once; bounds the memory of the arrays below.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[SPACE_BYTES] = True

@@ -32,7 +32,7 @@ GROUP_BYTES = 16 << 20
 #: Bits of a probe inside its group. A false hit only costs a comparison in the next step.
 PROBE_BITS = 38
 #: Hashes gathered by a task before they are sorted and sent.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 
