@@ -8,17 +8,21 @@ from prefix sums.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Bytes that separate words: blank, tab, line feed, vertical tab, form feed, return.
 SPACE_BYTES = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
 #: Bytes of text hashed at once; bounds the memory of the arrays below.
 SLICE_BYTES = 1 << 20
+#: Rows of text in an Arrow batch at most.
+BATCH_ROWS = 1000
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[SPACE_BYTES] = True
@@ -28,6 +32,17 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with whole texts, of which Spark's usual 10,000 to a batch are too many.
+
+    Lowers the session's batch size to ``BATCH_ROWS`` if it is larger.
+    """
+    conf, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return rows.mapInArrow(function, schema)
+
+
 class Texts(NamedTuple):
     """Rows ``first`` .. ``first + len(offsets) - 1`` of a batch as one byte buffer."""
 

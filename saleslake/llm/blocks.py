@@ -179,7 +179,7 @@ def repeats(documents: DataFrame) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     rows = documents.where("text is not null").select(F.xxhash64("text").alias("node"), "text")
     groups = group_count(rows)
-    sent = rows.mapInArrow(_probes(groups), "grp int, once binary, twice binary, blocks binary, nodes binary, numbers binary")
+    sent = arrays.map_batches(rows, _probes(groups), "grp int, once binary, twice binary, blocks binary, nodes binary, numbers binary")
     hits = sent.groupBy("grp").applyInArrow(_hits, "node long, number int").groupBy("node").agg(F.collect_set("number").alias("numbers"))
     near = rows.join(hits, "node").groupBy("node").agg(F.first("text").alias("text"), F.first("numbers").alias("numbers"), F.count("*").alias("copies"))
     path = work_dir(documents.sparkSession, "repeats")

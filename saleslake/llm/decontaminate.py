@@ -119,7 +119,7 @@ def benchmark_windows(benchmark: DataFrame, sizes: list[int]) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, pa.array([h for _, h, _ in found], pa.int64()), pa.array([s for _, _, s in found], pa.list_(pa.int64()))], names=["item_id", "hash", "asked"])
 
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    return benchmark.select("item_id", "text").mapInArrow(rows, f"item_id {kind}, hash long, asked array<long>")
+    return arrays.map_batches(benchmark.select("item_id", "text"), rows, f"item_id {kind}, hash long, asked array<long>")
 
 
 def window_sizes(benchmark: DataFrame) -> list[int]:
@@ -130,7 +130,7 @@ def window_sizes(benchmark: DataFrame) -> list[int]:
             for texts in arrays.text_slices(batch.column("text")):
                 yield pa.RecordBatch.from_pydict({"n": pa.array(np.diff(template(texts)[2]), pa.int64())})
 
-    short = benchmark.select("text").mapInArrow(lengths, "n long").where(F.col("n").between(LEAST_WORDS, WINDOW - 1)).distinct()
+    short = arrays.map_batches(benchmark.select("text"), lengths, "n long").where(F.col("n").between(LEAST_WORDS, WINDOW - 1)).distinct()
     return [WINDOW, *sorted(r[0] for r in short.collect())]
 
 
@@ -170,7 +170,7 @@ def matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_md5", "hash", "found"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    hits = documents.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, text_md5 string, hash long, found array<long>")
+    hits = arrays.map_batches(documents.select("doc_id", "text"), rows, f"doc_id {kind}, text_md5 string, hash long, found array<long>")
     kinds = lambda column: F.size(F.array_distinct(column))
     pairs = kinds(F.arrays_zip("asked", "found"))
     consistent = (pairs == kinds("asked")) & (pairs == kinds("found"))

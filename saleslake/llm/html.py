@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslake.llm import arrays
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S
 )
@@ -149,7 +151,7 @@ def with_host(pages: DataFrame) -> DataFrame:
 
 def host_paths(pages: DataFrame) -> DataFrame:
     """The path with the highest score for each host. Votes are added up before the shuffle."""
-    cast = with_host(pages).select("host", "html").mapInArrow(_vote, "host string, path string, score double")
+    cast = arrays.map_batches(with_host(pages).select("host", "html"), _vote, "host string, path string, score double")
     total = cast.groupBy("host", "path").agg(F.sum("score").alias("score"))
     return total.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path"))
 
@@ -162,5 +164,5 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     joined = with_host(pages).join(host_paths(pages), "host", "left").select("page_id", "url", "html", "path")
     kind = pages.schema["page_id"].dataType.simpleString()
-    read = joined.mapInArrow(_read, f"page_id {kind}, url string, text string")
+    read = arrays.map_batches(joined, _read, f"page_id {kind}, url string, text string")
     return read.withColumn("n_chars", F.length("text").cast("long"))

@@ -92,7 +92,7 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def candidate_groups(texts: DataFrame) -> DataFrame:
     """(node, root) of all texts (node, text) that share a MinHash band with a different text."""
-    bands = texts.mapInArrow(_band_rows, "band long, node long")
+    bands = arrays.map_batches(texts, _band_rows, "band long, node long")
     shared = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     return components(bands.join(shared, "band").where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
 
@@ -193,11 +193,11 @@ def links(texts: DataFrame, copies: DataFrame) -> DataFrame:
     blocks = groups.join(groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "root")
     block = F.pmod(F.hash("node"), F.col("blocks")).alias("block")
     one_each = texts.join(blocks.select("node", "copies", "root", "blocks", block), "node").groupBy("node", "copies", "root", "blocks", "block").agg(F.first("text").alias("text"))
-    sets = one_each.mapInArrow(_sets, "node long, copies long, root long, blocks int, block int, shingles binary")
+    sets = arrays.map_batches(one_each, _sets, "node long, copies long, root long, blocks int, block int, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     units = sets.select("*", other).select("root", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "node", "copies", "block", "shingles")
     near = units.repartition("root", "one", "two").sortWithinPartitions("root", "one", "two")
-    found = near.mapInArrow(_compare, "node long, to long, links long").checkpoint()
+    found = arrays.map_batches(near, _compare, "node long, to long, links long").checkpoint()
     roots = components(found.select(F.col("node").alias("a"), F.col("to").alias("b")))
     return found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node")
 

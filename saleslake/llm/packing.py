@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from saleslake.llm import arrays
 from saleslake.session import work_dir
 
 CAPACITY = 4096
@@ -80,7 +81,7 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> Da
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return arrays.map_batches(documents.select("doc_id", "text"), rows, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[int]]]:
@@ -173,4 +174,4 @@ def pack(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     kind = cut.schema["doc_id"].dataType.simpleString()
     columns = "doc_id", "piece", "start", "length", "ids_crc32"
     rows = ranked.select(*columns, (F.col("own") + F.col("before")).cast("long").alias("rank"))
-    return rows.mapInArrow(placed, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    return arrays.map_batches(rows, placed, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

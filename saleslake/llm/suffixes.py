@@ -269,7 +269,7 @@ def repeats(documents: DataFrame) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     rows = documents.where("text is not null").select(F.xxhash64("text").alias("node"), "text")
     groups = group_count(rows)
-    sent = rows.mapInArrow(_anchor_rows, "hash long, node long")
+    sent = arrays.map_batches(rows, _anchor_rows, "hash long, node long")
     again = sent.groupBy("hash").count().where("count > 1").select("hash")
     hits = sent.join(again, "hash").groupBy("node").agg(F.collect_set("hash").alias("hashes"))
     near = rows.join(hits, "node").groupBy("node").agg(F.first("text").alias("text"), F.first("hashes").alias("hashes"), F.count("*").alias("copies"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.llm import arrays
 from saleslake.session import checkpoint_root, work_dir
 from saleslake.sources.files import filesystem
 
@@ -159,7 +160,7 @@ def read_payloads(records: DataFrame) -> DataFrame:
     number = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     own = records.where("kind = 'response'").select("path", "id", "body", "body_bytes")
     near = own.repartition("path", F.floor(F.col("body") / CHUNK_BYTES)).sortWithinPartitions("path", "body")
-    responses = near.mapInArrow(_digests, "id string, payload_bytes long, payload_digest string")
+    responses = arrays.map_batches(near, _digests, "id string, payload_bytes long, payload_digest string")
     responses = responses.checkpoint()
     sizes = responses.groupBy("payload_digest").agg(F.first("payload_bytes").alias("payload_bytes"))
     again = records.where("kind = 'revisit'").select("id", "refers", F.regexp_replace("digest", "^sha1:", "").alias("payload_digest")).join(sizes, "payload_digest")
