@@ -30,14 +30,6 @@ def to_flag(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("boolean")
 
 
-def try_quantity(c: Column | str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).try_cast("int")
-
-
-def try_price(c: Column | str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).try_cast(PRICE_TYPE)
-
-
 def line_value(quantity: Column | str, price: Column | str) -> Column:
     """Quantity times the order's unit price (decimal(21,2)); NULL when either is NULL."""
     q = F.col(quantity) if isinstance(quantity, str) else quantity

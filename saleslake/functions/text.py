@@ -54,3 +54,14 @@ def search_term(c: Column | str) -> Column:
     Spark has no NFKC normalization, so this one step runs as an Arrow-batched pandas UDF.
     """
     return _normalize_terms(_col(c))
+
+
+def json_object(line: Column) -> Column:
+    """The line as VARIANT if it is one whole JSON object, else NULL.
+
+    The parser stops after the first value, so text behind it shows only when the line is put
+    inside an array and inside an object: both must parse as well.
+    """
+    v = F.try_parse_json(line)
+    inside = [F.try_parse_json(F.concat(F.lit(a), line, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"x":', "}"))]
+    return F.when(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")) & inside[0] & inside[1], v)

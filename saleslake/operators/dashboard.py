@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake import schemas
-from saleslake.functions.text import strip
+from saleslake.functions.text import json_object, strip
 
 FINITE_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"
@@ -22,8 +22,8 @@ NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"
 def export_objects(lines: DataFrame) -> DataFrame:
     """Lines of part files that are not blank, each parsed to a VARIANT column ``v``."""
     kept = lines.where(F.col("path").contains("/part-") & (strip("line") != ""))
-    v = F.parse_json("line")
-    checked = F.when(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), v).otherwise(
+    v = json_object(F.col("line"))
+    checked = F.when(v.isNotNull(), v).otherwise(
         F.raise_error(F.concat(F.lit("export line is not a JSON object: "), F.col("path"), F.lit(":"), F.col("line_no")))
     )
     return kept.select("path", "line_no", checked.alias("v"))

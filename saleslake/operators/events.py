@@ -28,13 +28,14 @@ def typed_events(events: DataFrame) -> DataFrame:
 
 
 def event_dedup(events: DataFrame, with_copies: bool = True) -> DataFrame:
-    """One row per event id with the event's fields and the number of copies received."""
+    """One row per event id with the event's fields and the number of copies received.
+
+    Copies are equal in every field, so they are grouped by all of them: a hash aggregate, which
+    also lets filters on any field move below it.
+    """
     fields = [c for c in schemas.EVENT_FIELDS[1:]] + schemas.FOLDER_FIELDS
-    aggs = [F.min(c).alias(c) for c in fields]
-    if with_copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    out = typed_events(events).groupBy("event_id").agg(*aggs)
-    return out.select("event_id", *fields, *(["copies"] if with_copies else []))
+    out = typed_events(events).groupBy("event_id", *fields).agg(F.count(F.lit(1)).alias("copies"))
+    return out if with_copies else out.drop("copies")
 
 
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:

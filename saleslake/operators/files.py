@@ -27,7 +27,7 @@ def landing_file_check(files: DataFrame) -> DataFrame:
         .when(F.endswith(lower, F.lit(".jsonl")), F.lit("events_jsonl"))
         .otherwise(F.lit("other"))
     )
-    text = F.decode(F.col("content"), "UTF-8")
+    text = F.when(kind == "orders_csv", F.make_valid_utf8(F.col("content").cast("string")))
     lines = F.split(text, "\n", -1)
     header = F.regexp_replace(F.regexp_replace(lines[0], "^﻿", ""), "\r$", "")
     rest = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))

@@ -8,7 +8,7 @@ id before its final, tiny merge.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,8 +40,12 @@ def daily_sales(enriched: DataFrame, zone: str = UTC) -> DataFrame:
 
 
 def stamp_processed_at(summary: DataFrame, run_at: datetime) -> DataFrame:
-    """Add the run instant, fixed once per run so every output carries the same value."""
-    return summary.withColumn("processed_at", F.lit(run_at).cast("timestamp"))
+    """Add the run instant, fixed once per run so every output carries the same value.
+
+    ``run_at`` without a zone is UTC, whatever zone the process runs in.
+    """
+    instant = run_at if run_at.tzinfo else run_at.replace(tzinfo=timezone.utc)
+    return summary.withColumn("processed_at", F.lit(instant).cast("timestamp"))
 
 
 def sort_summary(summary: DataFrame) -> DataFrame:
@@ -101,11 +105,6 @@ def loyalty_tier_sales(enriched: DataFrame, zone: str = UTC) -> DataFrame:
     return grouped.withColumn("avg_order_value", aov.cast("decimal(31,2)"))
 
 
-def _share(part: str, window: Window) -> Column:
-    total = F.sum(part).over(window)
-    return F.when((total != 0) & F.col(part).isNotNull(), F.col(part).cast("double") / total.cast("double"))
-
-
 def monthly_category_revenue(enriched: DataFrame, zone: str = UTC) -> DataFrame:
     grouped = (
         enriched.withColumn("month", month_start("order_timestamp", zone))

@@ -12,6 +12,7 @@ from saleslake import schemas
 from saleslake.operators import generate
 from saleslake.session import work_dir
 from saleslake.sources import files, tables
+from saleslake.sources.zones import QUOTING
 
 DEFAULT_SEED = 42
 DEFAULT_RUN_AT = datetime(2026, 7, 1, 3, 0, 0)
@@ -49,7 +50,7 @@ def land_order_batch(spark: SparkSession, batch: DataFrame, orders_root: str, ru
     """
     target = batch_file(orders_root, run_at)
     staging = f"{orders_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    batch.select(*schemas.ORDER_FIELDS).coalesce(1).write.option("header", True).option("lineSep", "\n").csv(staging)
+    batch.select(*schemas.ORDER_FIELDS).repartition(1).write.option("header", True).option("escape", '"').option("lineSep", "\n").csv(staging)
     fs, base = files.filesystem(staging)
     parts = [i for i in fs.get_file_info(files.pafs.FileSelector(base)) if i.base_name.startswith("part-")]
     if len(parts) != 1:
@@ -77,6 +78,7 @@ def ingest_fake_orders(
         spark.read.schema(schemas.ORDERS_CSV_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
+        .options(**QUOTING)
         .option("basePath", orders_root)
         .csv(target)
     )

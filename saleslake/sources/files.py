@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -54,7 +55,12 @@ def filesystem(root: str) -> tuple[pafs.FileSystem, str]:
         return pafs.LocalFileSystem(), posixpath.abspath(root)
     if root.startswith("file:") and not root.startswith("file://"):
         return pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
-    return pafs.FileSystem.from_uri(root)
+    return pafs.FileSystem.from_uri(arrow_uri(root))
+
+
+def arrow_uri(root: str) -> str:
+    """The root as Arrow names it: Spark's ``s3a`` and ``s3n`` are ``s3`` there."""
+    return re.sub(r"^s3[an]://", "s3://", root)
 
 
 def _join(base: str, rel: str) -> str:

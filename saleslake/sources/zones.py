@@ -11,11 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from saleslake import schemas
 
 
+#: Standard quoting: a quote inside a quoted field is doubled, and a field may span lines. A
+#: file is then read by one task, so landed files should stay moderate in size.
+QUOTING = {"escape": '"', "multiLine": "true"}
+
+
 def _csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (
         spark.read.schema(schema)
@@ -23,6 +27,7 @@ def _csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
+        .options(**QUOTING)
         .csv(path)
     )
 
@@ -63,28 +68,6 @@ def read_products_csv(spark: SparkSession, root: str) -> DataFrame:
     return _csv(spark, root, schemas.PRODUCTS_CSV_SCHEMA)
 
 
-def read_events_json(spark: SparkSession, root: str) -> DataFrame:
-    """Web events JSON Lines with the declared text schema; absent fields are NULL."""
-    return spark.read.schema(schemas.EVENTS_JSON_SCHEMA).json(root)
-
-
-def read_or_empty(spark: SparkSession, reader, path: str, schema) -> DataFrame:
-    """Run ``reader(spark, path)``, giving a typed empty frame when the folder is missing."""
-    try:
-        return reader(spark, path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite").option("header", True)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
-
-
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], tiebreak: list[str], mode: str = "overwrite") -> None:
     """Write ``df`` partitioned into folders, with few files per folder and no huge task.
 

@@ -54,5 +54,7 @@ def read_routed(spark: SparkSession, typed_path: str, quarantine_path: str) -> D
     typed = spark.read.parquet(typed_path).drop(BATCH).withColumns(
         {"accepted": F.lit(True), "reasons": F.array().cast("array<string>")}
     )
-    rejected = spark.read.parquet(quarantine_path).select(*quality.CLEAN_COLUMNS)
+    none = spark.createDataFrame([], LANDING_SCHEMA)
+    cleaned = quality.clean_landing_orders(none)  # declares the quarantine's types, as it may hold no file
+    rejected = spark.read.schema(cleaned.schema).parquet(quarantine_path).select(*quality.CLEAN_COLUMNS)
     return typed.select(*quality.CLEAN_COLUMNS).unionByName(rejected)

@@ -15,6 +15,7 @@ from saleslake.functions.dates import UTC, local_date
 from saleslake.operators import enrich
 from saleslake.sources.tables import ORDER_LINES
 from saleslake.streaming.upsert import PartitionRebuild, run_available
+from saleslake.sources.zones import QUOTING
 
 ORDER_LINE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in schemas.ORDER_FIELDS]
@@ -44,7 +45,7 @@ def order_file_stream(spark: SparkSession, root: str, fmt: str = "parquet", file
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
-        reader = reader.option("header", True).option("enforceSchema", False)
+        reader = reader.option("header", True).option("enforceSchema", False).options(**QUOTING)
         return reader.csv(root).withColumn("source_file", F.col("_metadata.file_path"))
     return reader.parquet(root).select(*ORDER_LINES)
 
