@@ -67,7 +67,9 @@ def branches(messages: DataFrame, keep: int = 1) -> DataFrame:
     for _ in range(ceil(log2(longest))):
         above = hop.select(F.col("tree_id").alias("to_tree"), F.col("message_id").alias("to_id"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("place").alias("steps"))
         total, place = (F.col(a) + F.coalesce(F.col(b), F.lit(0)) for a, b in (("total", "more"), ("place", "steps")))
-        hop = hop.join(above, _same(hop, above, "up", "to_id"), "left").select("tree_id", "message_id", F.col("next").alias("up"), total.alias("total"), place.alias("place")).checkpoint()
+        under = hop.where("up is not null")  # the others have reached their root
+        further = under.join(above, _same(under, above, "up", "to_id"), "left").select("tree_id", "message_id", F.col("next").alias("up"), total.alias("total"), place.alias("place"))
+        hop = further.unionByName(hop.where("up is null")).checkpoint()
         hops.append(hop)
 
     answered = nodes.select(F.col("tree_id").alias("to_tree"), F.col("parent_id").alias("to_id")).where("to_id is not null").distinct()
