@@ -52,7 +52,9 @@ def write_pages(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", payload_digest(F.col("html").cast("binary")))
     first = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    repeated = first.where("n > 1").select("digest", "first")
+    staged = f"{work_dir(pages.sparkSession, 'warc')}/repeated"
+    first.where("n > 1").select("digest", "first").write.parquet(staged)
+    repeated = pages.sparkSession.read.parquet(staged)  # of known size, so Spark needn't shuffle pages for a small one
     known = rows.join(repeated, "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     body = F.when(revisit, F.lit(HTTP_HEAD)).otherwise(F.concat(F.lit(HTTP_HEAD), "html"))
