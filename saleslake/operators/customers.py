@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslake.functions import casts
 from saleslake.functions.text import strip
 from saleslake.operators.ranking import positions, top_k
 from saleslake.session import checkpoint_root
@@ -114,3 +115,27 @@ def customer_identity_groups(customers: DataFrame, max_rounds: int = 1000) -> Da
         raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("customer_id", F.col("label").alias("group_id"), "group_size")
+
+
+PROFILE = ["first_name", "last_name", "email", "country", "state", "loyalty_tier"]
+
+
+def customer_dimension(customers: DataFrame, groups: DataFrame) -> DataFrame:
+    """One cleaned row per customer id, with its identity group as ``person_id``.
+
+    The row with the latest ``created_at`` gives all columns; ties go to the first row by its
+    profile, NULLs last. Rows without an id are left out. The choice is an aggregate, so an id
+    repeated very often is reduced before the shuffle.
+    """
+    text = lambda c: F.when(strip(c) != "", strip(c))
+    folded = {"email": F.lower, "loyalty_tier": F.lower, "country": F.upper, "state": F.upper}
+    clean = customers.where(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        *[folded.get(c, lambda value: value)(text(c)).alias(c) for c in PROFILE],
+        casts.to_instant(text("created_at")).alias("created_at"),
+    )
+    age = F.coalesce(-F.unix_micros("created_at"), F.lit(2**63 - 1)).alias("age")
+    order = [column for c in PROFILE for column in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    best = clean.groupBy("customer_id").agg(F.min(F.struct(age, *order, "created_at")).alias("best"))
+    people = groups.select("customer_id", F.col("group_id").alias("person_id"))
+    return best.join(people, "customer_id").select("customer_id", "person_id", *[f"best.{c}" for c in [*PROFILE, "created_at"]])

@@ -16,6 +16,7 @@ from saleslake import schemas
 from saleslake.functions import casts
 from saleslake.functions.dates import UTC, local_date, month_start
 from saleslake.functions.text import search_term, url_path
+from saleslake.operators.enrich import left_join_dimension
 
 SESSION_GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 6 * 3600
@@ -213,3 +214,28 @@ def page_view_counts(events: DataFrame, zone: str = UTC) -> DataFrame:
             F.count_distinct("customer_id").alias("customers"),
         )
     )
+
+
+def product_categories(products: DataFrame) -> DataFrame:
+    """The category of each product id, NULL where its catalogue rows disagree."""
+    agreed = (F.count("category") == F.count(F.lit(1))) & (F.min("category") == F.max("category"))
+    rows = products.where(F.col("product_id").isNotNull())
+    return rows.groupBy("product_id").agg(F.when(agreed, F.min("category")).alias("category"))
+
+
+def enrich_events(sessionized: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Events with their product, its category, and the customer's country and tier.
+
+    The product comes from the event or else from its page (``/products/<id>``). ``customers``
+    has one row per id, so no event is multiplied; events with unknown ids stay.
+    """
+    path = url_path("page")
+    on_page = F.when(F.startswith(path, F.lit(PRODUCT_PAGE)), F.substring(path, len(PRODUCT_PAGE) + 1, 2**31 - 1))
+    events = sessionized.withColumn("product_id", F.coalesce("product_id", F.when(on_page != "", on_page)))
+    categories = product_categories(products).withColumnRenamed("product_id", "__p_id")
+    people = customers.select(F.col("customer_id").alias("__c_id"), "country", "loyalty_tier")
+    joined = left_join_dimension(events, categories, "product_id", "__p_id", ["event_id"])
+    return left_join_dimension(joined, people, "customer_id", "__c_id", ["event_id"]).select(
+        "event_id", "event_ts", "session_key", "customer_id", "event_type", "page", "product_id",
+        "search_term", "device", "utm_source", "category", "country", "loyalty_tier",
+    )

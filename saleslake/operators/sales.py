@@ -188,23 +188,19 @@ def sales_rollup(enriched: DataFrame, zone: str = UTC) -> DataFrame:
     )
 
 
-def true_order_totals(enriched: DataFrame, summary: DataFrame) -> DataFrame:
-    """True distinct orders per currency beside the dashboard's sum of per-group counts."""
-    totals = enriched.groupBy("order_currency").agg(
+def true_order_totals(enriched: DataFrame, zone: str = UTC) -> DataFrame:
+    """True distinct orders per currency beside the dashboard's sum of per-group counts.
+
+    Lines are grouped once by summary group and order. An order counts once for each group
+    it appears in on the dashboard, and once for its currency in truth.
+    """
+    dated = enriched.withColumn("order_date", local_date("order_timestamp", zone))
+    per_order = dated.groupBy(*schemas.SUMMARY_KEYS, "order_id").agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("sales"))
+    return per_order.groupBy("order_currency").agg(
         F.count_distinct("order_id").alias("distinct_orders"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("line_total").cast("decimal(38,2)").alias("sales"),
-    )
-    dash = summary.groupBy("order_currency").agg(F.sum("order_count").cast("bigint").alias("dashboard_orders"))
-    out = totals.join(dash, totals["order_currency"].eqNullSafe(dash["order_currency"]), "left").drop(
-        dash["order_currency"]
-    )
-    return out.select(
-        "order_currency",
-        "distinct_orders",
-        F.coalesce("dashboard_orders", F.lit(0)).cast("bigint").alias("dashboard_orders"),
-        "units",
-        "sales",
+        F.count("order_id").alias("dashboard_orders"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("sales").cast("decimal(38,2)").alias("sales"),
     )
 
 

@@ -105,8 +105,7 @@ def sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def true_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enriched = enriched_lines(spark, tables_dir)
-    return sales.true_order_totals(enriched, sales.daily_sales(enriched))
+    return sales.true_order_totals(enriched_lines(spark, tables_dir))
 
 
 def inactive_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.operators import customers, orders, sales
-from saleslake.plans.gold import enriched_lines
+from saleslake.plans.gold import customer_value, enriched_lines
 from saleslake.sources import tables
 
 
@@ -34,7 +34,8 @@ def basket_product_pairs(spark: SparkSession, tables_dir: str, min_orders: int =
 
 
 def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.customer_rfm_scores(sales.customer_value(enriched_lines(spark, tables_dir)))
+    """Scores from the written ``customer_value`` table, so the enrichment runs once."""
+    return customers.customer_rfm_scores(customer_value(spark, tables_dir))
 
 
 def top_customers_by_spend(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 BATCH = "batch_id"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     """Replace the given partitions only, writing few files per partition.
 
     Rows are range-partitioned on the partition columns plus a row hash, so each task
@@ -71,7 +71,7 @@ class PartitionRebuild:
         if None in touched:
             cond = cond | F.col(self.key).isNull()
         rows = self.rebuild(stored.where(cond).drop(BATCH))
-        _overwrite_partitions(rows, self.table_path, [self.key])
+        overwrite_partitions(rows, self.table_path, [self.key])
 
     def read(self, spark, schema: T.StructType | None = None) -> DataFrame:
         reader = spark.read if schema is None else spark.read.schema(schema)
