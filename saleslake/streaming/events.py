@@ -148,3 +148,16 @@ def closed_windows(counts: DataFrame, lateness_seconds: int = 4 * 86400) -> Data
         return counts
     limit = F.timestamp_micros(F.unix_micros(F.lit(newest)) - F.lit(lateness_seconds * 1_000_000))
     return counts.where(F.col("window_end") <= limit)
+
+
+def emit_closed_windows(counts: DataFrame, path: str, lateness_seconds: int = 4 * 86400) -> None:
+    """Append the windows that closed since the last call to the table at ``path``, each once.
+
+    What is there already is left out by key, so a call that was stopped can simply be repeated.
+    """
+    counts.limit(0).write.mode("ignore").parquet(path)
+    emitted = counts.sparkSession.read.schema(counts.schema).parquet(path).select("window_start", "event_type")
+    known = emitted.withColumnsRenamed({"window_start": "known_start", "event_type": "known_type"})
+    closed = closed_windows(counts, lateness_seconds)
+    same = (closed["window_start"] == known["known_start"]) & closed["event_type"].eqNullSafe(known["known_type"])
+    closed.join(known, same, "left_anti").write.mode("append").parquet(path)

@@ -156,6 +156,19 @@ def test_only_windows_past_the_lateness_are_closed(spark):
     assert closed == [("2026-01-01 00:00:00", "page_view")]
 
 
+def test_each_closed_window_is_emitted_once(spark, tmp_path):
+    from saleslake.streaming.events import emit_closed_windows
+
+    columns = "window_start timestamp, window_end timestamp, event_type string, events bigint"
+    window = lambda day, kind: (datetime(2026, 1, day), datetime(2026, 1, day, 0, 5), kind, 1)
+    first = [window(1, "search"), window(1, None), window(6, "search")]
+    path = str(tmp_path / "closed")
+    for rows in ([], first, first, [*first, window(11, "search")]):
+        emit_closed_windows(spark.createDataFrame(rows, columns), path)
+    emitted = [(r.window_start.day, r.event_type) for r in spark.read.parquet(path).collect()]
+    assert sorted(emitted, key=str) == sorted([(1, "search"), (1, None), (6, "search")], key=str)
+
+
 def test_identity_groups_follow_a_long_chain(spark):
     # Made-up customers: C00 and C01 share one address, C01 and C02 the next, and so on.
     rows = []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from saleslake import schemas
 from saleslake.functions.text import json_object
 from saleslake.operators import events, files, sales
+from saleslake.plans.files import bronze_events_to_parquet
 from saleslake.sources.files import arrow_uri
 from saleslake.sources.zones import read_orders_csv
 
@@ -53,3 +54,23 @@ def test_files_that_are_not_text_pass_the_landing_check(spark):
 
 def test_spark_names_of_object_stores_suit_arrow():
     assert arrow_uri("s3a://bucket/lake") == "s3://bucket/lake"
+
+
+def test_broken_lines_keep_their_numbers_in_files_read_by_many_tasks(spark, tmp_path):
+    folder = tmp_path / "lake" / "raw" / "web_events" / "year=2026" / "month=06" / "day=01"
+    folder.mkdir(parents=True)
+    # Made-up events for the test; every seventh line is cut off.
+    lines = ['{"event_id":' if k % 7 == 0 else "" if k % 5 == 0 else f'{{"event_id":"E{k}"}}' for k in range(1, 201)]
+    for name in ("a.jsonl", "b.jsonl"):
+        (folder / name).write_text("\r\n".join(lines))
+    usual = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in usual:
+            spark.conf.set(name, "300")
+        count = bronze_events_to_parquet(spark, str(tmp_path / "lake"), str(tmp_path / "out")).count()
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert count == 2 * sum(line.endswith("}") for line in lines)
+    broken = spark.read.parquet(str(tmp_path / "out" / "events_quarantine")).collect()
+    assert sorted((r.path[-7:], r.line_no, r.line) for r in broken) == [(name, k, '{"event_id":') for name in ("a.jsonl", "b.jsonl") for k in range(7, 201, 7)]
