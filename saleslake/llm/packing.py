@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from saleslake.session import work_dir
 
 CAPACITY = 4096
 END_ID = 1
-#: Words whose ids a task remembers; the store is emptied when it is full.
+#: Words, and parts of words, whose ids a task remembers; a store is emptied when it is full.
 REMEMBERED = 400_000
 #: Ranks within a length are counted in so many parts, so a frequent length isn't one task.
 PARTS = 64
@@ -38,26 +39,46 @@ PARTS = 64
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+#: Words of printable ASCII and Latin letters, all of which have one lower-case letter.
+_LATIN_WORD = re.compile("[!-~\u00c0-\u012f\u0131-\u024f]+")
+#: What the tokenizer takes apart before it looks anything up: contractions, letters, digits, other marks.
+_WORD_PARTS = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|[0-9]|[^a-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    return Tokenizer.from_file(path), {}
+def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes], dict[str, bytes]]:
+    return Tokenizer.from_file(path), {}, {}
+
+
+def word_parts(word: str) -> list[str]:
+    """Parts of a word that the tokenizer encodes one by one, in lower case as it does.
+
+    Words with other letters, or with what may be a control token, stay whole.
+    """
+    return _WORD_PARTS.findall(word.lower()) if _LATIN_WORD.fullmatch(word) and "<|" not in word else [word]
 
 
 def token_ids(text: str, path: str) -> bytes:
     """The text's ids as little-endian unsigned 32-bit numbers, then ``END_ID``.
 
-    The tokenizer never joins characters across white space, so it runs once for each
-    distinct word, not for each word.
+    The tokenizer never joins characters across white space, nor letters with other marks, so it
+    runs once for each distinct part of a word, not for each word.
     """
-    tokenizer, known = _tokenizer(path)
+    tokenizer, known, parts = _tokenizer(path)
     words = re.split(r"[ \t\n\r\f\v]+", text) if _SEPARATORS.search(text) else text.split()
-    new = list({w for w in words if w not in known})
+    new = set(words).difference(known)
     if new:
         if len(known) > REMEMBERED:
             known.clear()
-            new = list(set(words))
-        for word, ids in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(ids.ids, "<u4").tobytes()
+            new = set(words)
+        if len(parts) > REMEMBERED:
+            parts.clear()
+        split = {word: word_parts(word) for word in new}
+        unseen = list({part for own in split.values() for part in own if part not in parts})
+        for part, ids in zip(unseen, tokenizer.encode_batch_fast(unseen, add_special_tokens=False), strict=True):
+            parts[part] = struct.pack(f"<{len(ids.ids)}I", *ids.ids)
+        for word, own in split.items():
+            known[word] = b"".join([parts[part] for part in own])
     return b"".join([known[w] for w in words]) + END_ID.to_bytes(4, "little")
 
 

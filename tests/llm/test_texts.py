@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -84,6 +85,16 @@ def test_pieces_fill_sequences_without_gaps(spark):
         assert rows["offset"].tolist() == [0, *rows["length"].cumsum()[:-1]] and rows["length"].sum() <= 4096
 
 
+def test_ids_of_word_parts_are_those_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, pick = Tokenizer.from_file(path), random.Random(3)
+    signs = "'aAbsStTdDmlLvVeErR01.,-_$%<|>éÉßİıŉǅ×÷ªº¼²\u0338\u0301ſ一Σ \t\n\x1c\x85\u200b"
+    texts = ["It's DON'T we'LL x'S--'s 12.5% <|ENDOFTEXT|> <|endoftext|>. a<|startoftext|>b", *["".join(pick.choices(signs, k=30)) for _ in range(3000)]]
+    for text in texts:
+        whole = [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_ID]
+        assert np.frombuffer(packing.token_ids(text, path), "<u4").tolist() == whole, text
+
+
 @pytest.mark.parametrize("counts,sequences", [({6: 3, 4: 3}, 3), ({5: 5}, 3), ({10: 2, 1: 1}, 3), ({7: 2, 3: 1, 2: 1}, 2), ({}, 0), ({4: 3, 3: 2, 2: 1}, 2)])
 def test_plan_uses_every_piece_once(counts, sequences):
     plan = packing.plan_sequences(dict(counts), 10)
