@@ -183,7 +183,12 @@ def equal_windows(suffixes: list[bytes], befores: list[bytes], same: list[int])
 
 
 def _part_anchors(table: pa.Table) -> Iterator[tuple[int, arrays.Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchors of a part's texts whose hash occurs twice or more, numbered through the part."""
+    """Anchors of a part's texts whose hash occurs twice or more, numbered through the part.
+
+    Each read of a part can bring its rows in another order, so they are sorted by node first: a
+    number always means the same anchor.
+    """
+    table = table.sort_by("node")
     wanted = np.unique(np.concatenate([np.zeros(0, np.int64), *[x.values.to_numpy() for x in table.column("hashes").chunks]])).view(np.uint64)
     wanted.sort()
     first = 0
