@@ -6,6 +6,9 @@ around it. Windows of template words are joined by hash. A window counts if its
 consistent: the same benchmark value always stands against the same document value, and the
 other way round.
 
+Windows of the plain words are joined as well, whatever they hold, so every question that stands
+in a document word for word is found: also one made of numbers or names, and one of a few words.
+
 A Bloom filter of fixed size over the benchmark's windows goes to the tasks first, so only
 documents' windows that may match are shuffled.
 """
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from saleslake.llm import arrays
 
 WINDOW = 13
-#: Shorter questions are looked for as a whole, down to this many words.
+#: Shorter questions are looked for as a whole; with fewer words than this only word for word.
 LEAST_WORDS = 5
 #: Bits of the filter (4 MB); a larger benchmark lets more windows through to the join.
 FILTER_BITS = 1 << 25
@@ -87,50 +90,60 @@ def _hash_words(names: list[str]) -> np.ndarray:
 _UNIT_HASHES = _hash_words(UNITS)
 
 
-def _windows(texts: arrays.Texts, sizes: list[int], whole: bool, keep=None) -> Iterator[tuple[int, int, list[int]]]:
-    """(row, hash, slot values) of the windows that hold words in at least half of their places."""
+def _windows(texts: arrays.Texts, sizes: list[int], whole: bool, keep=None) -> Iterator[tuple[int, int, list[int], int | None]]:
+    """(row, hash, slot values, template) of all windows, by template and by plain words.
+
+    Templates must hold words in at least half of their places. A window of plain words has no
+    slots; ``template`` is the hash by which it is found as a template too, if there is one.
+    """
     value, own, rows = template(texts)
     slots = np.concatenate([[0], np.cumsum(value <= UNIT)])
     for size in sizes:
-        hashes, at = arrays.window_hashes(value, rows, size)
-        good = 2 * (slots[at + size] - slots[at]) <= size
+        typed, at = arrays.window_hashes(value, rows, size)
+        plain = arrays.mix(arrays.window_hashes(own, rows, size)[0])  # mixed again to differ from templates
         row = np.searchsorted(rows, at, side="right") - 1
-        if whole and size < WINDOW:
-            good &= np.diff(rows)[row] == size
-        if keep is not None:
-            good &= keep(hashes)
-        for k in np.flatnonzero(good):
+        good = (2 * (slots[at + size] - slots[at]) <= size) & (size >= LEAST_WORDS)
+        fits = np.diff(rows)[row] == size if whole and size < WINDOW else np.ones(len(at), bool)
+        wanted = lambda hashes: fits if keep is None else fits & keep(hashes)
+        for k in np.flatnonzero(good & wanted(typed)):
             part = slice(at[k], at[k] + size)
-            yield int(row[k]), int(hashes[k].view(np.int64)), own[part][value[part] <= UNIT].view(np.int64).tolist()
+            yield int(row[k]), int(typed[k].view(np.int64)), own[part][value[part] <= UNIT].view(np.int64).tolist(), None
+        for k in np.flatnonzero(wanted(plain)):
+            yield int(row[k]), int(plain[k].view(np.int64)), [], int(typed[k].view(np.int64)) if good[k] else None
 
 
 def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % np.uint64(FILTER_BITS)).astype(np.int64), ((hashes >> np.uint64(32)) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
+def _columns(found: list[tuple[int, int, list[int], int | None]]) -> list[pa.Array]:
+    """Hashes, slot values and templates of windows."""
+    return [pa.array([window[k] for window in found], kind) for k, kind in ((1, pa.int64()), (2, pa.list_(pa.int64())), (3, pa.int64()))]
+
+
 def benchmark_windows(benchmark: DataFrame, sizes: list[int]) -> DataFrame:
-    """item_id, hash and slot values of every window of the benchmark."""
+    """item_id, hash, slot values and template of every window of the benchmark."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in arrays.text_slices(batch.column("text")):
                 found = list(_windows(texts, sizes, whole=True))
-                ids = batch.column("item_id").take(pa.array([texts.first + r for r, _, _ in found], pa.int64()))
-                yield pa.RecordBatch.from_arrays([ids, pa.array([h for _, h, _ in found], pa.int64()), pa.array([s for _, _, s in found], pa.list_(pa.int64()))], names=["item_id", "hash", "asked"])
+                ids = batch.column("item_id").take(pa.array([texts.first + r for r, *_ in found], pa.int64()))
+                yield pa.RecordBatch.from_arrays([ids, *_columns(found)], names=["item_id", "hash", "asked", "asked_template"])
 
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    return arrays.map_batches(benchmark.select("item_id", "text"), rows, f"item_id {kind}, hash long, asked array<long>")
+    return arrays.map_batches(benchmark.select("item_id", "text"), rows, f"item_id {kind}, hash long, asked array<long>, asked_template long")
 
 
 def window_sizes(benchmark: DataFrame) -> list[int]:
-    """``WINDOW`` and the lengths of the shorter questions: at most ``WINDOW - LEAST_WORDS + 1`` numbers."""
+    """``WINDOW`` and the lengths of the shorter questions: at most ``WINDOW`` numbers."""
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in arrays.text_slices(batch.column("text")):
                 yield pa.RecordBatch.from_pydict({"n": pa.array(np.diff(template(texts)[2]), pa.int64())})
 
-    short = arrays.map_batches(benchmark.select("text"), lengths, "n long").where(F.col("n").between(LEAST_WORDS, WINDOW - 1)).distinct()
+    short = arrays.map_batches(benchmark.select("text"), lengths, "n long").where(F.col("n").between(1, WINDOW - 1)).distinct()
     return [WINDOW, *sorted(r[0] for r in short.collect())]
 
 
@@ -164,17 +177,18 @@ def matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             for texts in arrays.text_slices(batch.column("text")):
                 found = list(_windows(texts, sizes, whole=False, keep=keep))
-                digest = {r: hashlib.md5(texts.data[texts.offsets[r] : texts.offsets[r + 1]].tobytes()).hexdigest() for r in {r for r, _, _ in found}}
-                ids = batch.column("doc_id").take(pa.array([texts.first + r for r, _, _ in found], pa.int64()))
-                columns = [ids, pa.array([digest[r] for r, _, _ in found], pa.string()), pa.array([h for _, h, _ in found], pa.int64()), pa.array([s for _, _, s in found], pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_md5", "hash", "found"])
+                digest = {r: hashlib.md5(texts.data[texts.offsets[r] : texts.offsets[r + 1]].tobytes()).hexdigest() for r in {r for r, *_ in found}}
+                ids = batch.column("doc_id").take(pa.array([texts.first + r for r, *_ in found], pa.int64()))
+                columns = [ids, pa.array([digest[r] for r, *_ in found], pa.string()), *_columns(found)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_md5", "hash", "found", "found_template"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    hits = arrays.map_batches(documents.select("doc_id", "text"), rows, f"doc_id {kind}, text_md5 string, hash long, found array<long>")
+    hits = arrays.map_batches(documents.select("doc_id", "text"), rows, f"doc_id {kind}, text_md5 string, hash long, found array<long>, found_template long")
     kinds = lambda column: F.size(F.array_distinct(column))
     pairs = kinds(F.arrays_zip("asked", "found"))
     consistent = (pairs == kinds("asked")) & (pairs == kinds("found"))
-    return hits.join(asked, "hash").where(consistent).groupBy("doc_id", "text_md5", "item_id").agg(F.count("*").alias("n_windows"))
+    once = F.coalesce(F.col("asked_template") != F.col("found_template"), F.lit(True))  # equal templates are counted by their own rows
+    return hits.join(asked, "hash").where(consistent & once).groupBy("doc_id", "text_md5", "item_id").agg(F.count("*").alias("n_windows"))
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

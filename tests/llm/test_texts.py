@@ -119,6 +119,14 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     assert decontaminate.without_benchmark(frame, benchmark.limit(0)).count() == len(rows)
 
 
+def test_questions_are_found_word_for_word(spark):
+    questions = ["Add 12 15 18 21 24 27 30 33 36 39 42 45 48 51", "Paris is the capital of which country?", "Who wrote Hamlet?", " ".join(f"Word{c}" for c in "abcdefghijklmno")]
+    rows = [(k, f"{prose(k, 30)} {question} {prose(k + 9, 30)}", None, None) for k, question in enumerate(questions)]
+    frame = spark.createDataFrame([*rows, (9, prose(9, 50) + " who wrote it", None, None)], SCHEMA)
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id): r.n_windows for r in decontaminate.matches(frame, benchmark).collect()} == {(0, 0): 3, (1, 1): 1, (2, 2): 1, (3, 3): 3}
+
+
 def test_foreign_words_stand_out(spark):
     good = [(k, prose(k, 200), "en", None) for k in range(400)]
     bad = [(k, prose(k, 100) + " xywhuzz qquux " + prose(k + 1, 100), "en", None) for k in range(400, 430)]
