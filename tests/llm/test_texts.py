@@ -95,6 +95,13 @@ def test_ids_of_word_parts_are_those_of_the_whole_text():
         assert np.frombuffer(packing.token_ids(text, path), "<u4").tolist() == whole, text
 
 
+def test_letters_of_words_with_digits_are_judged():
+    same = lambda a, b: np.array_equal(perplexity.grams([a])[0], perplexity.grams([b])[0])
+    assert not same("you xyzzy1 there", "you plugh1 there") and not same("an id10t", "an 7777t")
+    assert not same("3fa9c1e07b", "1234567890") and not same("such a b@dword", "such a k@ndly1")
+    assert same("costs 120 now", "costs 457 now") and same("write to ann@mail.example, please", "write to bob@post.example, please")
+
+
 @pytest.mark.parametrize("counts,sequences", [({6: 3, 4: 3}, 3), ({5: 5}, 3), ({10: 2, 1: 1}, 3), ({7: 2, 3: 1, 2: 1}, 2), ({}, 0), ({4: 3, 3: 2, 2: 1}, 2)])
 def test_plan_uses_every_piece_once(counts, sequences):
     plan = packing.plan_sequences(dict(counts), 10)
