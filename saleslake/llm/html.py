@@ -43,33 +43,79 @@ FURNITURE = frozenset(
     cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     promoted promotion related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
-#: Share of a page's text that the innermost container holding the article must have.
+#: Furniture words for readers' comments, which can be longer than the article.
+COMMENTS = frozenset("comment comments disqus replies respond".split())
+#: First words of names like ``entry-header``, which mark the article's own heading.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
+#: Share of a page's text by which the innermost container holding the article is found.
 NEARLY_ALL = 0.9
 
 
 class Element:
-    __slots__ = ("tag", "path", "outside", "text", "linked", "parts", "parent")
+    """``limit`` is the share of the page's text up to which the element is furniture: 0 for never, 1 for always."""
 
-    def __init__(self, tag: str, path: str, outside: bool, parent: Element | None):
-        self.tag, self.path, self.outside, self.parent = tag, path, outside, parent
-        self.text = self.linked = 0
-        self.parts: list[str] | None = [] if tag in CONTAINERS and not outside else None
+    __slots__ = ("tag", "path", "limit", "parent", "covered", "outside", "weight", "furniture", "text", "linked", "parts")
+
+    def __init__(self, tag: str, path: str, limit: float, parent: Element | None):
+        self.tag, self.path, self.limit, self.parent = tag, path, limit, parent
+        self.covered = limit > 0 or parent is not None and parent.covered
+        self.outside = False
+        self.weight = self.furniture = self.text = self.linked = 0
+        self.parts: list[str] | None = [] if tag in CONTAINERS else None
+
+
+def furniture_limit(tag: str, names: list[str], in_article: bool) -> float:
+    """``Element.limit`` by tag and class names. A name can also be that of a wrapper, like ``has-sidebar``."""
+    words = set()
+    for name in names:
+        parts = re.split(r"[^a-z]+", name)
+        in_article |= "header" in parts and parts[0] in ARTICLE_WORDS
+        words.update(FURNITURE.intersection(parts))
+    if in_article:
+        words.discard("header")
+    if tag in OUTSIDE and tag != "form" and not (tag == "header" and in_article):
+        return 1
+    return NEARLY_ALL if words & COMMENTS else 0.5 if words or tag == "form" else 0
+
+
+def settle(elements: list[Element], pieces: list[tuple[Element, str, bool]]) -> list[Element]:
+    """The containers outside furniture, with their text.
+
+    An element named like furniture is a wrapper if it holds most of the page's text and no
+    article lies elsewhere.
+    """
+    sizes = [0 if text.isspace() else len(text) for _, text, _ in pieces]
+    for (element, _, linked), size in zip(pieces, sizes, strict=True):
+        element.weight += size * (not linked)
+    for element in reversed(elements[1:]):
+        if element.limit < 1:
+            element.parent.weight += element.weight
+    elsewhere = any(e.tag in ("article", "main") and e.weight and not e.covered for e in elements)
+    for element in elements[1:]:
+        furniture = element.limit > 0 and (elsewhere or element.limit == 1 or element.weight <= element.limit * elements[0].weight)
+        element.outside = element.parent.outside or furniture
+        element.furniture = int(furniture and not element.parent.outside)
+    for element in reversed(elements[1:]):
+        element.parent.furniture += element.furniture
+    for (element, text, linked), size in zip(pieces, sizes, strict=True):
+        while element and not element.outside:
+            if element.parts is not None:
+                element.parts.append(text)
+                element.text += size
+                element.linked += size * linked
+            element = element.parent
+    return [e for e in elements if e.parts is not None and not e.outside]
 
 
 def containers(page: str) -> list[Element]:
     """The page's containers in page order, with their text and how much of it is links."""
-    root = Element("body", "body", False, None)
+    root = Element("body", "body", 0, None)
     found, stack, links, at = [root], [root], 0, 0
+    pieces: list[tuple[Element, str, bool]] = []
 
     def add(text: str) -> None:
-        top = stack[-1]
-        if not top.outside and text:
-            size = 0 if text.isspace() else len(text)
-            for element in stack:
-                if element.parts is not None:
-                    element.parts.append(text)
-                    element.text += size
-                    element.linked += size * (links > 0)
+        if text:
+            pieces.append((stack[-1], text, links > 0))
 
     for token in TOKEN.finditer(page):
         if token.start() < at:  # inside a raw element
@@ -101,18 +147,17 @@ def containers(page: str) -> list[Element]:
             links -= sum(e.tag == "a" for e in stack[depth:])
             del stack[depth:]
         names = [w for m in CLASSES.finditer(attributes) for w in next(filter(None, m.groups()), "").lower().split()] if attributes else []
-        marked = any(part in FURNITURE for name in names for part in re.split(r"[^a-z]+", name))
         parent = stack[-1]
         path = parent.path
         if tag in CONTAINERS:
             path += "/" + ".".join([tag, *sorted({re.sub(r"\d+", "#", n) for n in names})])
-        stack.append(Element(tag, path, parent.outside or marked or tag in OUTSIDE, parent))
+        in_article = (tag in OUTSIDE or bool(names)) and any(e.tag == "article" for e in stack)
+        stack.append(Element(tag, path, furniture_limit(tag, names, in_article), parent))
         links += tag == "a"
-        if stack[-1].parts is not None:
-            found.append(stack[-1])
+        found.append(stack[-1])
     if at < len(page):
         add(unescape(page[at:]))
-    return found
+    return settle(found, pieces)
 
 
 def best_container(found: list[Element]) -> Element:

@@ -48,6 +48,20 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert texts[2] == "" and texts[3] == "plain text"
 
 
+def page_text(body: str, path: str | None = None) -> str:
+    return html.text_at(html.containers(f"<html><body><nav><a href='/'>Home</a></nav>{body}<footer>(c)</footer></body></html>"), path)
+
+
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "no-comments", "ad-free"])
+def test_wrappers_named_like_furniture_keep_their_article(name):
+    long = prose(1, 200)
+    article = f"<header class='entry-header'><h1>Title</h1></header><p>{long}</p>"
+    rest = "<div class='sidebar'>Other news</div><div class='comments-area'>Nice!</div>"
+    assert page_text(f"<div class='{name}'><article>{article}</article>{rest}</div>") == f"Title {long}"
+    assert page_text(f"<div class='{name}'><div class='text'>{article}</div>{rest}</div>") == f"Title {long}"
+    assert page_text(f"<article>Short.</article><div class='comments-area'><p>{long}</p></div>") == "Short."
+
+
 def test_archives_read_back_with_record_text_in_payloads(spark, monkeypatch):
     false = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"  # made up: looks like a record
     pages = [(1, "u v", false), (2, None, None), (3, "u", false * 2), (4, "u", "é"), (5, "u", false), (6, "u", "")]
