@@ -3,7 +3,8 @@
 Each page scores its containers by the text that they hold outside links, and votes for the
 generalised path (tags and classes from the body down, numbers left out) of the best one.
 Spark adds up the votes of each host. Every page is then read again at its host's winning
-path; a page without that path uses its own best container.
+path; a page where that path is missing or leaves out part of the article uses its own best
+container.
 
 A tag soup parser made of one regular expression splits a page into tags and text, so its
 work is in proportion to the number of tags.
@@ -160,16 +161,38 @@ def containers(page: str) -> list[Element]:
     return settle(found, pieces)
 
 
-def best_container(found: list[Element]) -> Element:
-    """The innermost container that holds nearly all text outside links, but no part of an article."""
-    score = lambda element: element.text - 2 * element.linked
-    nested = [e for e in found if e.parts is not None and score(e) >= NEARLY_ALL * score(found[0])]
+def score(element: Element) -> int:
+    return element.text - 2 * element.linked
+
+
+def article_core(found: list[Element]) -> Element:
+    """The innermost container that holds nearly all text outside links, but no part of an article element."""
+    nested = [e for e in found if score(e) >= NEARLY_ALL * score(found[0])]
     return next((e for e in nested if e.tag == "article"), nested[-1] if nested and score(found[0]) > 0 else found[0])
 
 
+def best_container(found: list[Element]) -> Element:
+    """The article element, or the outermost container around the core that adds no furniture or lists of links."""
+    best = article_core(found)
+    around = best.parent if best.tag != "article" else None
+    while around:
+        if around.parts is not None:
+            if around.furniture > best.furniture or 2 * (around.linked - best.linked) > around.text - best.text:
+                break
+            best = around
+        around = around.parent
+    return best
+
+
 def text_at(found: list[Element], path: str | None) -> str:
-    """Text of the containers at the path, or of the page's own best one if none is there."""
-    chosen = [e for e in found if e.path == path and e.text] or [best_container(found)]
+    """Text of the containers at the path, or of the page's own best one if they don't cover it.
+
+    Where no container of the page stands out, half of the page's text is enough.
+    """
+    chosen, own = [e for e in found if e.path == path and e.text], best_container(found)
+    needed = own.text if article_core(found) is not found[0] else own.text / 2
+    if not chosen or sum(e.text for e in chosen) < needed:
+        chosen = [own]
     return " ".join(" ".join(" ".join("".join(e.parts).split()) for e in chosen).split())
 
 

@@ -52,6 +52,13 @@ def page_text(body: str, path: str | None = None) -> str:
     return html.text_at(html.containers(f"<html><body><nav><a href='/'>Home</a></nav>{body}<footer>(c)</footer></body></html>"), path)
 
 
+def test_main_text_keeps_what_stands_beside_the_longest_section():
+    long = prose(1, 200)
+    page = f"<main><p>Intro.</p><section>{long}</section></main>"
+    assert page_text(page) == page_text(page, "body/main/section") == f"Intro. {long}"
+    assert page_text(f"<div class='a'>{long}</div><div class='b'>Short.</div>", "body/div.b").startswith(long)
+
+
 @pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "no-comments", "ad-free"])
 def test_wrappers_named_like_furniture_keep_their_article(name):
     long = prose(1, 200)
