@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.llm import blocks, decontaminate, html, jaccard, packing, perplexity, rules, suffixes, warc
+from saleslake.llm import blocks, codebooks, decontaminate, html, jaccard, packing, perplexity, rules, suffixes, warc
 from saleslake.sources.tables import read_table
 
 
@@ -65,3 +65,8 @@ def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = perplexity.judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     power = lambda column: F.pow(F.lit(2.0), column)
     return judged.select("doc_id", "lang", power("whole_bits").alias("perplexity"), power("worst_bits").alias("worst_perplexity"), "kept")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every complete vector."""
+    return codebooks.encode(read_table(spark, tables_dir, "embeddings"))
