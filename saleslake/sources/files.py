@@ -12,6 +12,7 @@ Roots are URIs that every executor can reach (a local path works in local mode).
 from __future__ import annotations
 
 import hashlib
+import json
 import posixpath
 import re
 import uuid
@@ -63,6 +64,25 @@ def arrow_uri(root: str) -> str:
     return re.sub(r"^s3[an]://", "s3://", root)
 
 
+def read_json(path: str) -> dict | None:
+    """The object in a small JSON file, or None if there is no such file."""
+    fs, p = filesystem(path)
+    if fs.get_file_info(p).type != pafs.FileType.File:
+        return None
+    with fs.open_input_stream(p) as f:
+        return json.loads(f.read().decode("utf-8"))
+
+
+def write_json(path: str, value: dict) -> None:
+    """Replace a small JSON file in one step: readers see the old or the new object."""
+    fs, p = filesystem(path)
+    fs.create_dir(posixpath.dirname(p), recursive=True)
+    tmp = f"{posixpath.dirname(p)}/.{posixpath.basename(p)}.{uuid.uuid4().hex}.tmp"
+    with fs.open_output_stream(tmp) as f:
+        f.write(json.dumps(value).encode("utf-8"))
+    fs.move(tmp, p)
+
+
 def _join(base: str, rel: str) -> str:
     return f"{base.rstrip('/')}/{rel}" if rel else base.rstrip("/")
 

@@ -1,8 +1,7 @@
 """Continuous versions of the lake's jobs, built on Structured Streaming.
 
 Appending jobs use the file sink, which commits each micro-batch exactly once. Jobs that
-maintain aggregates under late data use :class:`~saleslake.streaming.upsert.PartitionRebuild`,
-a ``foreachBatch`` handler that records each batch's partial rows under its batch id and
-then rebuilds only the output partitions the batch touched; replaying a batch after a
-restart rewrites the same files, so results never count a line twice.
+maintain aggregates under late data use :class:`~saleslake.streaming.upsert.RangeUpsert`, a
+``foreachBatch`` handler that keeps partial rows by key range and makes only the ranges anew that
+a batch touches; a batch replayed after a restart never counts a line twice.
 """

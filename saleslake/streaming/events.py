@@ -15,13 +15,12 @@ from saleslake import schemas
 from saleslake.functions import casts
 from saleslake.functions.dates import local_date
 from saleslake.operators.events import gap_sessions
-from saleslake.streaming.upsert import PartitionRebuild, run_available
+from saleslake.streaming.upsert import RangeUpsert, part_column, run_available
 
 LATENESS = "4 days"
 COPY_DELAY = "4 days"
 DEDUP_DELAY = "8 days"
 WINDOW_SECONDS = 300
-SESSION_BUCKETS = 64
 
 EVENT_TABLE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in schemas.EVENT_FIELDS]
@@ -74,41 +73,31 @@ def event_count_partials(batch: DataFrame) -> DataFrame:
 
 
 def event_counts_from_partials(partials: DataFrame) -> DataFrame:
-    out = partials.groupBy("window_date", "window_start", "event_type").agg(
+    part = part_column(partials)
+    out = partials.groupBy(*part, "window_date", "window_start", "event_type").agg(
         F.count_distinct("event_id").alias("events"), F.count_distinct("customer_id").alias("visitors")
     )
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(WINDOW_SECONDS * 1_000_000))
-    return out.select("window_date", "window_start", end.alias("window_end"), "event_type", "events", "visitors")
+    return out.select(*part, "window_date", "window_start", end.alias("window_end"), "event_type", "events", "visitors")
 
 
-def event_counts_upsert(root: str) -> PartitionRebuild:
-    """Five-minute counts per event type, rebuilt for each day a batch touches.
+def event_counts_upsert(root: str) -> RangeUpsert:
+    """Five-minute counts per event type, made anew for each day a batch touches.
 
-    Re-deliveries are removed because events are counted by distinct id; a late event
-    rebuilds only its own day.
+    Re-deliveries are removed because events are counted by distinct id.
     """
-    return PartitionRebuild(
-        f"{root}/event_count_partials", f"{root}/event_counts_5m", "window_date", event_count_partials, event_counts_from_partials
-    )
+    return RangeUpsert(f"{root}/event_counts_5m", "window_date", event_count_partials, event_counts_from_partials)
 
 
-def session_partials(batch: DataFrame, buckets: int = SESSION_BUCKETS) -> DataFrame:
-    typed = batch.where(F.col("session_id").isNotNull()).withColumn(
-        "event_ts", casts.to_instant("event_timestamp")
-    )
-    return typed.select(
-        F.pmod(F.xxhash64("session_id"), F.lit(buckets)).cast("int").alias("bucket"),
-        "session_id",
-        "event_id",
-        "event_ts",
-        "event_type",
-    ).distinct()
+def session_partials(batch: DataFrame) -> DataFrame:
+    typed = batch.where(F.col("session_id").isNotNull()).withColumn("event_ts", casts.to_instant("event_timestamp"))
+    return typed.select("session_id", "event_id", "event_ts", "event_type").distinct()
 
 
 def sessions_from_partials(partials: DataFrame) -> DataFrame:
     events = partials.dropDuplicates(["event_id"])
     pieces = gap_sessions(events, "session_id")
-    return pieces.groupBy("bucket", "session_id", "session_start").agg(
+    return pieces.groupBy(*part_column(partials), "session_id", "session_start").agg(
         F.min("event_ts").alias("started_at"),
         F.max("event_ts").alias("ended_at"),
         F.count(F.lit(1)).alias("events"),
@@ -117,22 +106,16 @@ def sessions_from_partials(partials: DataFrame) -> DataFrame:
     ).drop("session_start")
 
 
-def session_activity_upsert(root: str, buckets: int = SESSION_BUCKETS) -> PartitionRebuild:
-    """Session pieces (30 idle minutes close a piece), rebuilt per session-id bucket.
+def session_activity_upsert(root: str) -> RangeUpsert:
+    """Session pieces (30 idle minutes close a piece), made anew for the ranges of sessions a batch touches.
 
     A late event lands in its piece, merging or splitting pieces as needed, because every
     touched session is rebuilt from all of its events.
     """
-    return PartitionRebuild(
-        f"{root}/session_partials",
-        f"{root}/session_activity",
-        "bucket",
-        lambda b: session_partials(b, buckets),
-        sessions_from_partials,
-    )
+    return RangeUpsert(f"{root}/session_activity", "session_id", session_partials, sessions_from_partials, hashed=True)
 
 
-def run_upsert(events: DataFrame, handler: PartitionRebuild, checkpoint: str) -> None:
+def run_upsert(events: DataFrame, handler: RangeUpsert, checkpoint: str) -> None:
     run_available(events.writeStream.foreachBatch(handler), checkpoint)
 
 

@@ -14,8 +14,8 @@ from saleslake import schemas
 from saleslake.functions.dates import UTC, local_date
 from saleslake.operators import enrich
 from saleslake.sources.tables import ORDER_LINES
-from saleslake.streaming.upsert import PartitionRebuild, run_available
 from saleslake.sources.zones import QUOTING
+from saleslake.streaming.upsert import RangeUpsert, part_column, run_available
 
 ORDER_LINE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in schemas.ORDER_FIELDS]
@@ -36,7 +36,6 @@ INCREMENTAL_COLUMNS = [
     "product_active",
     "loyalty_tier",
 ]
-CUSTOMER_BUCKETS = 64
 
 
 def order_file_stream(spark: SparkSession, root: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -84,7 +83,7 @@ def daily_sales_from_partials(partials: DataFrame) -> DataFrame:
     total = F.sum("total")
     valued = F.sum("valued_lines")
     avg = F.when(valued > 0, (total / valued.cast("decimal(20,0)")).cast("decimal(25,6)"))
-    return partials.groupBy(*schemas.SUMMARY_KEYS).agg(
+    return partials.groupBy(*part_column(partials), *schemas.SUMMARY_KEYS).agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum("units").cast("bigint").alias("units_sold"),
         total.cast("decimal(31,2)").alias("gross_sales"),
@@ -92,51 +91,42 @@ def daily_sales_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales_upsert(customers: DataFrame, products: DataFrame, root: str, zone: str = UTC) -> PartitionRebuild:
-    """Handler keeping ``root/daily_sales_summary`` current, one order date partition at a time."""
+def daily_sales_upsert(customers: DataFrame, products: DataFrame, root: str, zone: str = UTC) -> RangeUpsert:
+    """Handler keeping the daily sales summary below ``root`` current, one order date at a time."""
 
     def partials(batch: DataFrame) -> DataFrame:
         return daily_sales_partials(enrich.enrich(batch, customers, products), zone)
 
-    return PartitionRebuild(
-        f"{root}/daily_sales_partials", f"{root}/daily_sales_summary", "order_date", partials, daily_sales_from_partials
-    )
+    return RangeUpsert(f"{root}/daily_sales_summary", "order_date", partials, daily_sales_from_partials, ("units", "total", "valued_lines"))
 
 
-def customer_value_partials(enriched: DataFrame, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
+def customer_value_partials(enriched: DataFrame) -> DataFrame:
+    """Per (customer, currency, order, time of the line): spend and lines, which add up exactly."""
     return (
         enriched.where(F.col("customer_id").isNotNull())
-        .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
-        .groupBy("bucket", "customer_id", "order_currency", "order_id")
-        .agg(
-            F.sum("line_total").alias("spend"),
-            F.count(F.lit(1)).alias("lines"),
-            F.min("order_timestamp").alias("first_at"),
-            F.max("order_timestamp").alias("last_at"),
-        )
+        .groupBy("customer_id", "order_currency", "order_id", "order_timestamp")
+        .agg(F.sum("line_total").alias("spend"), F.count(F.lit(1)).alias("lines"))
     )
 
 
 def customer_value_from_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("bucket", "customer_id", "order_currency").agg(
+    return partials.groupBy(*part_column(partials), "customer_id", "order_currency").agg(
         F.sum("spend").cast("decimal(31,2)").alias("total_spend"),
         F.count_distinct("order_id").alias("order_count"),
         F.sum("lines").cast("bigint").alias("line_count"),
-        F.min("first_at").alias("first_order_at"),
-        F.max("last_at").alias("last_order_at"),
+        F.min("order_timestamp").alias("first_order_at"),
+        F.max("order_timestamp").alias("last_order_at"),
     )
 
 
-def customer_value_upsert(customers: DataFrame, products: DataFrame, root: str, buckets: int = CUSTOMER_BUCKETS) -> PartitionRebuild:
-    """Handler keeping ``root/customer_value`` current; customers are merged by hash bucket."""
+def customer_value_upsert(customers: DataFrame, products: DataFrame, root: str) -> RangeUpsert:
+    """Handler keeping customer value below ``root`` current, by ranges of customers that grow in number with them."""
 
     def partials(batch: DataFrame) -> DataFrame:
-        return customer_value_partials(enrich.enrich(batch, customers, products), buckets)
+        return customer_value_partials(enrich.enrich(batch, customers, products))
 
-    return PartitionRebuild(
-        f"{root}/customer_value_partials", f"{root}/customer_value", "bucket", partials, customer_value_from_partials
-    )
+    return RangeUpsert(f"{root}/customer_value", "customer_id", partials, customer_value_from_partials, ("spend", "lines"), hashed=True)
 
 
-def run_upsert(lines: DataFrame, handler: PartitionRebuild, checkpoint: str) -> None:
+def run_upsert(lines: DataFrame, handler: RangeUpsert, checkpoint: str) -> None:
     run_available(lines.writeStream.foreachBatch(handler), checkpoint)

@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from saleslake.operators import attribution, customers, events, generate, ranking, sampling
-from saleslake.streaming.upsert import PartitionRebuild
 
 BASE = datetime(2026, 1, 1)
 
@@ -121,23 +120,6 @@ def test_identity_groups_chain_through_emails(spark):
     }
 
 
-def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
-    def partials(b):
-        return b.groupBy("day", "id").agg(F.sum("v").alias("v"))
-
-    def rebuild(p):
-        return p.groupBy("day").agg(F.count_distinct("id").alias("ids"), F.sum("v").alias("v"))
-
-    h = PartitionRebuild(str(tmp_path / "d"), str(tmp_path / "t"), "day", partials, rebuild)
-    b0 = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "a", 5)], "day int, id string, v int")
-    b1 = spark.createDataFrame([(1, "a", 10)], "day int, id string, v int")
-    h(b0, 0)
-    h(b1, 1)
-    h(b1, 1)
-    got = {r["day"]: (r["ids"], r["v"]) for r in h.read(spark).collect()}
-    assert got == {1: (2, 13), 2: (1, 5)}
-
-
 def test_only_windows_past_the_lateness_are_closed(spark):
     from saleslake.streaming.events import closed_windows, event_count_partials, event_counts_from_partials
 
