@@ -14,7 +14,7 @@ from saleslake.functions.dates import UTC
 from saleslake.operators import enrich, sales
 from saleslake.plans import lake as lake_jobs
 from saleslake.session import work_dir
-from saleslake.sources import tables
+from saleslake.sources import tables, versions
 
 # Fixed run instant used when a caller does not pass one, so repeated runs compare equal.
 DEFAULT_RUN_AT = datetime(2026, 7, 1, 3, 0, 0)
@@ -33,8 +33,7 @@ def enriched_lines(spark: SparkSession, tables_dir: str, extra: list[str] | None
 def bronze_to_silver_orders(spark: SparkSession, tables_dir: str, silver_path: str | None = None) -> DataFrame:
     """Enrich the bronze order lines and replace silver ``orders_enriched``; return it."""
     silver_path = silver_path or f"{work_dir(spark, 'silver')}/orders_enriched"
-    lake_jobs.write_silver(enriched_lines(spark, tables_dir), silver_path)
-    return spark.read.parquet(silver_path)
+    return versions.replace(enriched_lines(spark, tables_dir), silver_path)
 
 
 def silver_to_gold_sales(
@@ -46,7 +45,7 @@ def silver_to_gold_sales(
 ) -> DataFrame:
     """Bronze -> silver -> gold: writes silver, the gold summary and its sorted JSON export."""
     lake = lake_jobs.Lake.under(lake_root or work_dir(spark, "lake"))
-    lake_jobs.write_silver(enriched_lines(spark, tables_dir), lake.orders_enriched)
+    versions.replace(enriched_lines(spark, tables_dir), lake.orders_enriched)
     return lake_jobs.silver_to_gold(spark, lake, run_at=run_at, zone=zone)
 
 
@@ -62,8 +61,7 @@ def daily_sales_in_zone(spark: SparkSession, tables_dir: str, zone: str = "Austr
 
 def _write_gold(spark: SparkSession, df: DataFrame, name: str, gold_root: str | None) -> DataFrame:
     path = f"{(gold_root or work_dir(spark, 'gold')).rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return versions.replace(df, path)
 
 
 def daily_category_revenue(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:

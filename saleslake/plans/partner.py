@@ -13,7 +13,7 @@ from saleslake.plans import lake as lake_jobs
 from saleslake.plans.gold import DEFAULT_RUN_AT
 from saleslake.plans.quality import write_landing
 from saleslake.session import work_dir
-from saleslake.sources import tables
+from saleslake.sources import tables, versions
 from saleslake.streaming.upsert import overwrite_partitions
 
 
@@ -34,5 +34,5 @@ def partner_orders_to_gold(
     own = type_orders(tables.order_lines(spark, tables_dir)).select(*schemas.ORDER_FIELDS)
     added = spark.read.schema(own.schema).parquet(partner).select(*own.columns)
     customers, products = tables.customer_master(spark, tables_dir), tables.product_catalog(spark, tables_dir)
-    lake_jobs.write_silver(enrich(own.unionByName(added), customers, products, typed=True), lake.orders_enriched)
+    versions.replace(enrich(own.unionByName(added), customers, products, typed=True), lake.orders_enriched)
     return lake_jobs.silver_to_gold(spark, lake, run_at).drop("processed_at")

@@ -11,7 +11,7 @@ from saleslake.operators.enrich import left_join_dimension, type_orders
 from saleslake.plans import gold
 from saleslake.plans.lake import Lake
 from saleslake.session import work_dir
-from saleslake.sources import tables
+from saleslake.sources import tables, versions
 
 COUNTS = ["bronze_lines", "silver_lines", "unmatched_customers", "unmatched_products"]
 SALES = ["bronze_sales", "silver_sales", "gold_sales"]
@@ -61,6 +61,6 @@ def zone_reconciliation(spark: SparkSession, tables_dir: str, lake_root: str | N
         tables.order_lines(spark, tables_dir),
         tables.customer_master(spark, tables_dir),
         tables.product_catalog(spark, tables_dir),
-        spark.read.parquet(lake.orders_enriched),
-        spark.read.parquet(lake.daily_sales_summary),
+        versions.read(spark, lake.orders_enriched),
+        versions.read(spark, lake.daily_sales_summary),
     )

@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.operators import customers, events
 from saleslake.session import work_dir
-from saleslake.sources import tables
-
-
-def _replace(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+from saleslake.sources import tables, versions
 
 
 def customers_to_silver(spark: SparkSession, tables_dir: str, silver_root: str | None = None) -> DataFrame:
     """Replace silver ``customers``: one cleaned row per customer id, safe to join to facts."""
     snapshot = tables.customer_master(spark, tables_dir)
     rows = customers.customer_dimension(snapshot, customers.customer_identity_groups(snapshot))
-    return _replace(rows, f"{silver_root or work_dir(spark, 'silver-customers')}/customers")
+    return versions.replace(rows, f"{silver_root or work_dir(spark, 'silver-customers')}/customers")
 
 
 def web_events_to_silver(spark: SparkSession, tables_dir: str, silver_root: str | None = None) -> DataFrame:
@@ -26,4 +21,4 @@ def web_events_to_silver(spark: SparkSession, tables_dir: str, silver_root: str
     root = silver_root or work_dir(spark, "silver-events")
     people = customers_to_silver(spark, tables_dir, root)
     sessions = events.sessionize(tables.web_events(spark, tables_dir))
-    return _replace(events.enrich_events(sessions, people, tables.product_catalog(spark, tables_dir)), f"{root}/web_events")
+    return versions.replace(events.enrich_events(sessions, people, tables.product_catalog(spark, tables_dir)), f"{root}/web_events")

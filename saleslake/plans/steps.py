@@ -17,7 +17,7 @@ from saleslake.operators import dashboard, enrich, ranking, sales
 from saleslake.plans import lake as lake_jobs
 from saleslake.plans.gold import DEFAULT_RUN_AT, enriched_lines
 from saleslake.session import work_dir
-from saleslake.sources import tables
+from saleslake.sources import tables, versions
 from saleslake.sources.summary_json import read_export_lines
 
 
@@ -102,29 +102,26 @@ def sort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace silver ``orders_enriched`` with the enriched lines; return the written table."""
     path = f"{work_dir(spark, 'silver')}/orders_enriched"
-    lake_jobs.write_silver(enriched_lines(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    return versions.replace(enriched_lines(spark, tables_dir), path)
 
 
 def scan_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver read back with its declared schema."""
     path = f"{work_dir(spark, 'silver')}/orders_enriched"
-    lake_jobs.write_silver(enriched_lines(spark, tables_dir), path)
-    return spark.read.schema(schemas.ENRICHED_SCHEMA).parquet(path)
+    versions.replace(enriched_lines(spark, tables_dir), path)
+    return versions.read(spark, path, schemas.ENRICHED_SCHEMA)
 
 
 def sink_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace gold ``daily_sales_summary``; return the written table."""
     path = f"{work_dir(spark, 'gold')}/daily_sales_summary"
-    stamp_processed_at(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return versions.replace(stamp_processed_at(spark, tables_dir), path)
 
 
 def export_summary_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the sorted JSON Lines export and return its lines, in file order, as written."""
     root = lake_jobs.Lake.under(work_dir(spark, "lake"))
-    gold = sink_gold(spark, tables_dir)
-    sales.sort_summary(gold).coalesce(1).write.mode("overwrite").json(root.summary_export)
+    lake_jobs.write_export(sink_gold(spark, tables_dir), root.summary_export)
     return read_export_lines(spark, root.summary_export, relative_to=root.gold)
 
 

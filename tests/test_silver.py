@@ -4,7 +4,7 @@ import pytest
 
 from saleslake.operators import customers, events
 from saleslake.plans import partner, reconcile, silver, silver_sql
-from saleslake.sources import tables
+from saleslake.sources import tables, versions
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -52,7 +52,7 @@ def test_partner_batches_count_once(spark, sf0001, tmp_path):
     own = tables.order_lines(spark, sf0001).selectExpr("sum(cast(quantity as int))").first()[0]
     bronze = spark.read.parquet(f"{tmp_path}/bronze/partner_orders")
     assert bronze.count() == accepted.count() > 0
-    silver_lines = spark.read.parquet(f"{tmp_path}/silver/orders_enriched")
+    silver_lines = versions.read(spark, f"{tmp_path}/silver/orders_enriched")
     assert silver_lines.select("order_id").distinct().count() >= accepted.select("order_id").distinct().count()
     assert silver_lines.count() >= tables.order_lines(spark, sf0001).count() + accepted.count()
     assert again.selectExpr("sum(units_sold)").first()[0] >= own

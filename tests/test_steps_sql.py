@@ -1,7 +1,10 @@
 """Single-step jobs against their SQL statement of the result on the sf0.01 tables."""
 
+import json
+
 import pytest
 
+from saleslake import schemas
 from saleslake.plans import gold_sql, steps, steps_sql
 from tests.compare import assert_same_rows
 
@@ -35,3 +38,5 @@ def test_export_lines_are_sorted_and_complete(spark, sf001):
     assert len(body) == summary
     assert all(r["path"].startswith("dashboard/daily_sales_summary_json/part-") for r in lines)
     assert [r["line_no"] for r in lines] == list(range(1, len(lines) + 1))
+    keys = [[json.loads(line).get(key) or "" for key in schemas.SUMMARY_KEYS] for line in body]
+    assert keys == sorted(keys)
