@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from saleslake import schemas
 from saleslake.operators import generate
+from saleslake.plans.compact import merged_path
 from saleslake.session import work_dir
 from saleslake.sources import files, tables
 from saleslake.sources.zones import QUOTING
@@ -46,7 +47,9 @@ def land_order_batch(spark: SparkSession, batch: DataFrame, orders_root: str, ru
 
     The file is written by one task to a staging folder whose name starts with '_' (so no
     scan sees it), then moved to its fixed name, which replaces an earlier landing of the
-    same batch and leaves the folder's other files alone.
+    same batch and leaves the folder's other files alone. If that landing has meanwhile become part
+    of a merged file, its lines are there already: the same batch changes nothing, and another one
+    under its name is an error. Returns the path of the file that holds the batch's lines alone.
     """
     target = batch_file(orders_root, run_at)
     staging = f"{orders_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
@@ -55,6 +58,13 @@ def land_order_batch(spark: SparkSession, batch: DataFrame, orders_root: str, ru
     parts = [i for i in fs.get_file_info(files.pafs.FileSelector(base)) if i.base_name.startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part file, found {len(parts)}")
+    merged = merged_path(orders_root, target)
+    if files.exists(merged):
+        same = files.same_content(f"{staging}/{parts[0].base_name}", merged)
+        fs.delete_dir(base)
+        if not same:
+            raise ValueError(f"{target} was merged with other files and can't be replaced by other lines")
+        return merged
     _, dst = files.filesystem(target)
     fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
     fs.move(parts[0].path, dst)
@@ -79,7 +89,7 @@ def ingest_fake_orders(
         .option("header", True)
         .option("enforceSchema", False)
         .options(**QUOTING)
-        .option("basePath", orders_root)
+        .option("basePath", target.split("/year=")[0])
         .csv(target)
     )
     return back.select(*schemas.ORDER_FIELDS, *[F.col(c).cast("int").alias(c) for c in schemas.FOLDER_FIELDS])

@@ -109,17 +109,21 @@ def _lister(root: str):
     return run
 
 
-def list_files(spark: SparkSession, root: str, tasks: int | None = None) -> DataFrame:
+def list_files(spark: SparkSession, root: str, tasks: int | None = None, skip_hidden: bool = False) -> DataFrame:
     """Every file below ``root`` at any depth: directory, name, path (relative, '/'-separated) and bytes.
 
-    Empty files and names starting with '_' or '.' are included; directories are not rows.
+    Empty files and names starting with '_' or '.' are included, unless ``skip_hidden`` leaves out
+    the latter with all below them; directories are not rows.
     """
     checkpoint_root(spark)
     tasks = tasks or spark.sparkContext.defaultParallelism
     frontier = spark.createDataFrame([("",)], "path string")
     levels = []
     while True:
-        children = frontier.repartition(tasks).mapInArrow(_lister(root), LISTING_SCHEMA).checkpoint()
+        children = frontier.repartition(tasks).mapInArrow(_lister(root), LISTING_SCHEMA)
+        if skip_hidden:
+            children = children.where(~F.rlike("name", F.lit(r"^[._]")))
+        children = children.checkpoint()
         levels.append(children.where(~F.col("is_dir")))
         frontier = children.where("is_dir").select("path")
         if frontier.limit(1).count() == 0:
@@ -170,6 +174,24 @@ def _copier(src_root: str, dst_root: str):
     return run
 
 
+def exists(path: str) -> bool:
+    fs, p = filesystem(path)
+    return fs.get_file_info(p).type == pafs.FileType.File
+
+
+def same_content(a: str, b: str) -> bool:
+    """Whether two files of one filesystem hold the same bytes."""
+    fs, first_path = filesystem(a)
+    _, second_path = filesystem(b)
+    with fs.open_input_stream(first_path) as first, fs.open_input_stream(second_path) as second:
+        while True:
+            block = first.read(BLOCK)
+            if block != second.read(BLOCK):
+                return False
+            if not block:
+                return True
+
+
 class CopyFailed(RuntimeError):
     pass
 

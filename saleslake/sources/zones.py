@@ -18,6 +18,8 @@ from saleslake import schemas
 #: Standard quoting: a quote inside a quoted field is doubled, and a field may span lines. A
 #: file is then read by one task, so landed files should stay moderate in size.
 QUOTING = {"escape": '"', "multiLine": "true"}
+#: How rows are written so that a scan of the file gives them back unchanged.
+CSV_FORM = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _csv(spark: SparkSession, path: str, schema) -> DataFrame:
