@@ -13,7 +13,7 @@ JOB_FAILED = (PySparkException, Py4JJavaError)
 from saleslake import schemas
 from saleslake.plans import files as file_jobs
 from saleslake.plans import ingest, lake
-from saleslake.sources import files
+from saleslake.sources import files, zones
 
 HEADER = ",".join(schemas.ORDER_FIELDS)
 
@@ -74,8 +74,8 @@ def test_order_scan_reads_folders_and_fails_on_reordered_header(spark, tree):
     o1 = [r for r in rows if r["order_id"] == "O1"][0]
     assert (o1["year"], o1["month"], o1["day"]) == (2026, 6, 1) and o1["source_path"].endswith("Ü 1.csv")
     write(tree, "raw/orders/year=2026/month=06/day=03/r.csv", b"customer_id,order_id,order_timestamp,product_id,quantity,unit_price,currency,payment_method,channel\nC,O,x,P,1,1,A,c,w\n")
-    with pytest.raises(JOB_FAILED):
-        file_jobs.scan_orders(spark, tree).collect()
+    with pytest.raises(zones.WrongHeader, match="r.csv"):
+        file_jobs.scan_orders(spark, tree)
 
 
 def test_run_stopped_after_each_stage_equals_uninterrupted(spark, tree, tmp_path):
