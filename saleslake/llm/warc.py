@@ -5,8 +5,9 @@ payloads become revisit records that name the first page with the same digest.
 
 A reader that starts inside a file can't know whether ``WARC/1.0`` begins a record or is part
 of a payload. So every task reports each place that looks like a record, with the place where
-its successor would begin. From the start of each file, jumps that double in length then
-mark what can be reached; anything else was payload.
+its successor would begin, and follows these chains to the end of its chunk. From the start of each
+file, jumps over chunks that double in length then find the place at which each chunk is entered.
+What the chain from there reaches is a record; anything else was payload.
 """
 
 from __future__ import annotations
@@ -29,11 +30,11 @@ MAGIC = b"WARC/1."
 RECORD_END = "\r\n\r\n"
 CHUNK_BYTES = 32 << 20
 #: A header longer than this isn't taken for one.
-HEADER_BYTES = 1 << 20
+HEADER_BYTES = 16 << 20
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
-CANDIDATES = "path string, at long, next long, size long, kind string, id string, refers string, digest string, body long, body_bytes long"
+CANDIDATES = "path string, at long, next long, size long, kind string, id string, refers string, digest string, body long, body_bytes long, chunk long, leaves long, number long, before long"
 
 
 def payload_digest(payload) -> F.Column:
@@ -77,6 +78,29 @@ def write_pages(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     records.write.option("lineSep", RECORD_END).text(path)
 
 
+def follow_chains(places: list[int], successors: list[int]) -> list[tuple[int, int, int]]:
+    """(leaves, number, before) of each place: where its chain leaves the chunk, and its number there.
+
+    Chains meet but never part, so they form trees. Places are numbered so that exactly the
+    places with numbers from ``number`` to ``number + before`` have this one on their chain.
+    """
+    index = {at: k for k, at in enumerate(places)}
+    onward = [index.get(at) for at in successors]
+    before = [0] * len(places)
+    for k, up in enumerate(onward):  # successors come later
+        if up is not None:
+            before[up] += before[k] + 1
+    leaves, number, used, total = list(successors), [0] * len(places), [0] * len(places), 0
+    for k in reversed(range(len(places))):
+        up = onward[k]
+        if up is None:
+            number[k], total = total, total + before[k] + 1
+        else:
+            leaves[k], number[k] = leaves[up], number[up] + 1 + used[up]
+            used[up] += before[k] + 1
+    return list(zip(leaves, number, before, strict=True))
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in CANDIDATES.split(", ")]
     for batch in batches:
@@ -85,20 +109,24 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = []
             with store.open_input_file(name) as file:
                 data = file.read_at(min(end + HEADER_BYTES, size) - start, start)
-            at = data.find(MAGIC)
+            at, stop = data.find(MAGIC), -1
             while 0 <= at < end - start:
-                stop = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
-                fields = dict(re.findall(rb"\r\n([^:\r\n]+):[ \t]*([^\r\n]*)", data[at : max(stop, at)]))
+                if stop < at:
+                    stop = data.find(b"\r\n\r\n", at)
+                if stop < 0:
+                    break
+                fields = dict(re.findall(rb"\r\n([^:\r\n]+):[ \t]*([^\r\n]*)", data[at:stop]))
                 fields = {k.lower(): v.decode("utf-8", "replace").strip() for k, v in fields.items()}
                 length = fields.get(b"content-length", "")
-                if stop > 0 and length.isdecimal():
+                if length.isdecimal():
                     body = start + stop + 4
                     found.append((
                         path, start + at, body + int(length) + 4, size, fields.get(b"warc-type"), fields.get(b"warc-record-id"),
-                        fields.get(b"warc-refers-to"), fields.get(b"warc-payload-digest"), body, int(length),
+                        fields.get(b"warc-refers-to"), fields.get(b"warc-payload-digest"), body, int(length), start,
                     ))
                 at = data.find(MAGIC, at + 1)
-            columns = list(zip(*found, strict=True)) or [()] * len(names)
+            chains = follow_chains([row[1] for row in found], [row[2] for row in found])
+            columns = list(zip(*(row + chain for row, chain in zip(found, chains, strict=True)), strict=True)) or [()] * len(names)
             kinds = [pa.string() if " string" in c else pa.int64() for c in CANDIDATES.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
@@ -111,6 +139,21 @@ def candidates(spark: SparkSession, path: str, chunk: int = CHUNK_BYTES) -> Data
     return parts.repartition("path", "start").mapInArrow(_candidates, CANDIDATES)
 
 
+def chunk_entries(found: DataFrame) -> DataFrame:
+    """(path, at): the places at which the chain from each file's start enters a chunk, and the file's end."""
+    entries = found.select("path").distinct().select("path", F.lit(0).cast("long").alias("at"))
+    chunks = found.groupBy("path").agg(F.count_distinct("chunk").alias("n")).agg(F.max("n")).first()[0] or 1
+    targets = found.select("path", F.col("leaves").alias("at")).unionByName(entries).distinct()
+    jump = found.join(targets, ["path", "at"], "left_semi").select("path", "at", F.col("leaves").alias("next"))
+    for n in range(ceil(log2(chunks + 1))):
+        both = F.explode(F.array_compact(F.array("at", "next"))).alias("at")
+        entries = entries.join(jump, ["path", "at"], "left").select("path", both).distinct().checkpoint()
+        if 2 << n <= chunks:
+            onward = jump.select("path", F.col("at").alias("next"), F.col("next").alias("after"))
+            jump = jump.join(onward, ["path", "next"]).select("path", "at", F.col("after").alias("next")).checkpoint()
+    return entries
+
+
 def reachable(found: DataFrame) -> DataFrame:
     """The candidates that a chain of records from the start of their file leads to.
 
@@ -118,20 +161,16 @@ def reachable(found: DataFrame) -> DataFrame:
     archive would otherwise lose the records behind the damage.
     """
     checkpoint_root(found.sparkSession)
-    found = found.checkpoint()
-    longest = found.groupBy("path").count().agg(F.max("count")).first()[0] or 1
-    jump = found.select("path", "at", "next")
-    reached = found.select("path").distinct().select("path", F.lit(0).cast("long").alias("at"))
-    for _ in range(ceil(log2(longest + 1))):
-        both = F.explode(F.array_compact(F.array("at", "next"))).alias("at")
-        reached = reached.join(jump, ["path", "at"], "left").select("path", both).distinct().checkpoint()
-        onward = jump.select("path", F.col("at").alias("next"), F.col("next").alias("after"))
-        jump = jump.join(onward, ["path", "next"]).select("path", "at", F.col("after").alias("next")).checkpoint()
+    staged = f"{work_dir(found.sparkSession, 'warc')}/candidates"
+    found.write.parquet(staged)
+    found = found.sparkSession.read.parquet(staged)
+    entries = chunk_entries(found)
     ends = found.groupBy("path").agg(F.max("size").alias("at"))
-    damaged = ends.join(reached, ["path", "at"], "left_anti").select("path").first()
+    damaged = ends.join(entries, ["path", "at"], "left_anti").select("path").first()
     if damaged:
         raise ValueError(f"the records of {damaged[0]} don't lead to the end of the file")
-    return found.join(reached, ["path", "at"], "left_semi")
+    entered = found.join(entries, ["path", "at"], "left_semi").select("path", "chunk", F.col("number").alias("entry"))
+    return found.join(entered, ["path", "chunk"]).where(F.col("entry").between(F.col("number"), F.col("number") + F.col("before")))
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
