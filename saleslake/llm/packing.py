@@ -16,8 +16,9 @@ import re
 import struct
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ from saleslake.session import work_dir
 CAPACITY = 4096
 END_ID = 1
 #: Words, and parts of words, whose ids a task remembers; a store is emptied when it is full.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
+#: Characters of text whose new words are looked up together.
+GROUP_CHARS = 1 << 18
 #: Ranks within a length are counted in so many parts, so a frequent length isn't one task.
 PARTS = 64
 
@@ -58,28 +61,38 @@ def word_parts(word: str) -> list[str]:
     return _WORD_PARTS.findall(word.lower()) if _LATIN_WORD.fullmatch(word) and "<|" not in word else [word]
 
 
-def token_ids(text: str, path: str) -> bytes:
-    """The text's ids as little-endian unsigned 32-bit numbers, then ``END_ID``.
+def token_ids(texts: list[str], path: str) -> list[bytes]:
+    """Each text's ids as little-endian unsigned 32-bit numbers, then ``END_ID``.
 
     The tokenizer never joins characters across white space, nor letters with other marks, so it
     runs once for each distinct part of a word, not for each word.
     """
     tokenizer, known, parts = _tokenizer(path)
-    words = re.split(r"[ \t\n\r\f\v]+", text) if _SEPARATORS.search(text) else text.split()
-    new = set(words).difference(known)
-    if new:
-        if len(known) > REMEMBERED:
-            known.clear()
-            new = set(words)
-        if len(parts) > REMEMBERED:
-            parts.clear()
-        split = {word: word_parts(word) for word in new}
-        unseen = list({part for own in split.values() for part in own if part not in parts})
-        for part, ids in zip(unseen, tokenizer.encode_batch_fast(unseen, add_special_tokens=False), strict=True):
-            parts[part] = struct.pack(f"<{len(ids.ids)}I", *ids.ids)
-        for word, own in split.items():
-            known[word] = b"".join([parts[part] for part in own])
-    return b"".join([known[w] for w in words]) + END_ID.to_bytes(4, "little")
+    words = [re.split(r"[ \t\n\r\f\v]+", text) if _SEPARATORS.search(text) else text.split() for text in texts]
+    if len(known) > REMEMBERED:
+        known.clear()
+    if len(parts) > REMEMBERED:
+        parts.clear()
+    split = {word: word_parts(word) for word in set(chain.from_iterable(words)).difference(known)}
+    unseen = list({part for own in split.values() for part in own if part not in parts})
+    for part, ids in zip(unseen, tokenizer.encode_batch_fast(unseen, add_special_tokens=False), strict=True):
+        parts[part] = struct.pack(f"<{len(ids.ids)}I", *ids.ids)
+    for word, own in split.items():
+        known[word] = b"".join([parts[part] for part in own])
+    end = END_ID.to_bytes(4, "little")
+    return [b"".join([known[word] for word in own]) + end for own in words]
+
+
+def _in_groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Texts in groups of about ``GROUP_CHARS``; NULL counts as empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= GROUP_CHARS:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -92,8 +105,9 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> Da
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = token_ids(text.as_py() or "", tokenizer)
+            texts = (text.as_py() for text in batch.column("text"))
+            encoded = chain.from_iterable(token_ids(group, tokenizer) for group in _in_groups(texts))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     out.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -113,7 +113,7 @@ def test_ids_of_word_parts_are_those_of_the_whole_text():
     texts = ["It's DON'T we'LL x'S--'s 12.5% <|ENDOFTEXT|> <|endoftext|>. a<|startoftext|>b", *["".join(pick.choices(signs, k=30)) for _ in range(3000)]]
     for text in texts:
         whole = [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_ID]
-        assert np.frombuffer(packing.token_ids(text, path), "<u4").tolist() == whole, text
+        assert np.frombuffer(packing.token_ids([text], path)[0], "<u4").tolist() == whole, text
 
 
 def test_letters_of_words_with_digits_are_judged():
