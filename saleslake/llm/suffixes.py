@@ -1,8 +1,8 @@
-"""Remove every byte inside a string of 400 bytes that also starts elsewhere, by sorted suffixes.
+"""Remove every byte inside a string of some length that also starts elsewhere, by sorted suffixes.
 
-Only suffixes at anchors are sorted. The anchor of a 400-byte window is the place inside it
+The length is 400 bytes unless a caller gives another. Only suffixes at anchors are sorted. The anchor of a window is the place inside it
 whose next 100 bytes have the smallest hash, so equal windows have their anchor at the same
-distance. About one byte in 150 is an anchor, and anchors whose 100 bytes occur only once drop
+distance. About one byte in 150 is an anchor at 400 bytes, and anchors whose 100 bytes occur only once drop
 out before anything is sorted.
 
 Each part of the texts sorts its suffixes and sends them as front-coded runs: the length of the
@@ -30,39 +30,44 @@ from saleslake.session import checkpoint_root, work_dir
 
 LENGTH = 400
 ANCHOR = 100
-REACH = LENGTH - ANCHOR + 1  #: places in a window where its anchor can be
+#: Bits for a place in a slice of texts; no text has more than 2**31 bytes.
+PLACE_BITS = 31
 
 
-def anchors(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(texts: arrays.Texts, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of a slice: place, hash of the 100 bytes there, and first and last window that it serves."""
+    reach = length - ANCHOR + 1  # places in a window where its anchor can be
     n = len(texts.data) - ANCHOR + 1
     lengths = np.diff(texts.offsets)
-    windows = np.maximum(lengths - LENGTH + 1, 0)
+    windows = np.maximum(lengths - length + 1, 0)
     if not windows.any():
         return tuple(np.zeros(0, k) for k in (np.int64, np.uint64, np.int64, np.int64))
     places = np.arange(n)
     hashes = arrays.range_hashes(arrays.byte_sums(texts.data), places, places + ANCHOR)
-    keys = np.full(-(-n // REACH) * REACH, np.iinfo(np.uint64).max, np.uint64)
-    keys[:n] = (hashes & ~np.uint64((1 << 28) - 1)) | places.astype(np.uint64)  # the leftmost of equal hashes
-    blocks = keys.reshape(-1, REACH)
+    keys = np.full(-(-n // reach) * reach, np.iinfo(np.uint64).max, np.uint64)
+    keys[:n] = (hashes & ~np.uint64((1 << PLACE_BITS) - 1)) | places.astype(np.uint64)  # the leftmost of equal hashes
+    blocks = keys.reshape(-1, reach)
     ahead = np.minimum.accumulate(blocks, 1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
     ends = np.cumsum(windows)
     starts = np.repeat(texts.offsets[:-1] - ends + windows, windows) + np.arange(ends[-1])
-    least = np.minimum(behind[starts], ahead[starts + REACH - 1])
-    at = (least & np.uint64((1 << 28) - 1)).astype(np.int64)
+    least = np.minimum(behind[starts], ahead[starts + reach - 1])
+    at = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
     new = np.flatnonzero(np.diff(at, prepend=-1))
     last = np.append(new[1:], len(at)) - 1
     return at[new], hashes[at[new]], starts[new], starts[last]
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes = batch.column("node").to_numpy(zero_copy_only=False)
-        for texts in arrays.text_slices(batch.column("text")):
-            at, hashes, _, _ = anchors(texts)
-            row = np.searchsorted(texts.offsets, at, side="right") - 1
-            yield pa.RecordBatch.from_pydict({"hash": pa.array(hashes.view(np.int64)), "node": pa.array(nodes[texts.first + row])})
+def _anchor_rows(length: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column("node").to_numpy(zero_copy_only=False)
+            for texts in arrays.text_slices(batch.column("text")):
+                at, hashes, _, _ = anchors(texts, length)
+                row = np.searchsorted(texts.offsets, at, side="right") - 1
+                yield pa.RecordBatch.from_pydict({"hash": pa.array(hashes.view(np.int64)), "node": pa.array(nodes[texts.first + row])})
+
+    return rows
 
 
 def shared(a: bytes, b: bytes, known: int = 0) -> int:
@@ -149,7 +154,7 @@ def merge(runs: list[Iterator[tuple[int, bytes, bytes, int]]]) -> Iterator[tuple
             node //= 2
 
 
-def equal_windows(suffixes: list[bytes], befores: list[bytes], same: list[int]) -> Iterator[tuple[int, int, int]]:
+def equal_windows(suffixes: list[bytes], befores: list[bytes], same: list[int], length: int = LENGTH) -> Iterator[tuple[int, int, int]]:
     """(i, low, high): the windows that start low .. high bytes before anchor i occur elsewhere.
 
     ``same[i]`` is the prefix that suffix i shares with suffix i - 1. Sets of suffixes are joined
@@ -170,7 +175,7 @@ def equal_windows(suffixes: list[bytes], befores: list[bytes], same: list[int])
         a, b = find(i - 1), find(i)
         if len(sets[a]) < len(sets[b]):
             a, b = b, a
-        large, low = sets[a], LENGTH - same[i]
+        large, low = sets[a], length - same[i]
         for entry in sets.pop(b):
             place = bisect_left(large, entry)
             for other in large[max(place - 1, 0) : place + 1]:
@@ -182,7 +187,7 @@ def equal_windows(suffixes: list[bytes], befores: list[bytes], same: list[int])
         member[b] = a
 
 
-def _part_anchors(table: pa.Table) -> Iterator[tuple[int, arrays.Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _part_anchors(table: pa.Table, length: int) -> Iterator[tuple[int, arrays.Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Anchors of a part's texts whose hash occurs twice or more, numbered through the part.
 
     Each read of a part can bring its rows in another order, so they are sorted by node first: a
@@ -194,22 +199,22 @@ def _part_anchors(table: pa.Table) -> Iterator[tuple[int, arrays.Texts, np.ndarr
     first = 0
     for batch in table.combine_chunks().to_batches():
         for texts in arrays.text_slices(batch.column("text")):
-            at, hashes, low, high = anchors(texts)
+            at, hashes, low, high = anchors(texts, length)
             shown = np.isin(hashes, wanted)
             yield first, batch, texts, at[shown], hashes[shown], low[shown], high[shown]
             first += int(shown.sum())
 
 
-def _send(groups: int):
+def _send(groups: int, length: int = LENGTH):
     """Rows (grp, part, run): a part's suffixes as one sorted run for each group."""
 
     def send(table: pa.Table) -> pa.Table:
         found: dict[int, dict[tuple[bytes, bytes], list[int]]] = {}
-        for first, _, texts, at, hashes, low, high in _part_anchors(table):
+        for first, _, texts, at, hashes, low, high in _part_anchors(table, length):
             data = texts.data.tobytes()
             group = (hashes % np.uint64(groups)).tolist()
             for k, (g, a, lo, hi) in enumerate(zip(group, at.tolist(), low.tolist(), high.tolist(), strict=True)):
-                equal = found.setdefault(g, {}).setdefault((data[a : hi + LENGTH], data[lo:a][::-1]), [])
+                equal = found.setdefault(g, {}).setdefault((data[a : hi + length], data[lo:a][::-1]), [])
                 if len(equal) < 2:  # two tell the others that they are repeated
                     equal.append(first + k)
         runs = [front_code(sorted((*own, key) for own, keys in texts.items() for key in keys)) for texts in found.values()]
@@ -219,71 +224,82 @@ def _send(groups: int):
     return send
 
 
-def _merged(table: pa.Table) -> pa.Table:
-    """Rows (part, anchor, low, high) of the windows in one group of suffixes that occur twice."""
-    parts = table.column("part").to_pylist()
-    out: set[tuple[int, int, int, int]] = set()
-
-    def settle(rows: list[tuple[int, bytes, bytes, int, int]]) -> None:
-        if len(rows) > 1:
-            same, suffixes, befores, keys, runs = zip(*rows, strict=True)
-            for i, low, high in equal_windows(suffixes, befores, same):
-                out.add((parts[runs[i]], keys[i], low, high))
-
-    rows: list[tuple[int, bytes, bytes, int, int]] = []
-    for row in merge([read_run(run) for run in table.column("run").to_pylist()]):
-        if row[0] < ANCHOR:
-            settle(rows)
-            rows = []
-        rows.append(row)
-    settle(rows)
-    columns = list(zip(*out, strict=True)) or [()] * 4
-    return pa.table({name: pa.array(c, pa.int32()) for name, c in zip(("part", "anchor", "low", "high"), columns, strict=True)})
-
-
-def _cut(texts: pa.Table, windows: pa.Table) -> pa.Table:
-    """What is left of each text of one part: (node, n_removed, n_spans, kept)."""
-    found: dict[int, list[tuple[int, int]]] = {}
-    for key, low, high in zip(*(windows.column(c).to_pylist() for c in ("anchor", "low", "high")), strict=True):
-        found.setdefault(key, []).append((low, high))
-    out, seen = [], set()
-    for first, batch, part, at, _, lows, highs in _part_anchors(texts):
-        data = part.data.tobytes()
-        marks = np.zeros(len(data) + 1, np.int64)
-        for key, (a, lo, hi) in enumerate(zip(at.tolist(), lows.tolist(), highs.tolist(), strict=True), first):
-            around = data[lo : hi + LENGTH], a - lo
-            for low, high in [(0, LENGTH)] if around in seen else found.get(key, ()):
-                start, end = max(lo, a - high), min(hi, a - low)
-                if start <= end:
-                    marks[start] += 1
-                    marks[end + LENGTH] -= 1
-            seen.add(around)
-        removed = np.cumsum(marks)[:-1] > 0
-        for row, (begin, end) in enumerate(pairwise(part.offsets.tolist()), part.first):
-            gone = removed[begin:end] if batch.column("copies")[row].as_py() == 1 else np.full(end - begin, end - begin >= LENGTH)
-            if gone.any():
-                spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                out.append((batch.column("node")[row].as_py(), int(gone.sum()), spans, part.data[begin:end][~gone].tobytes()))
-    columns = list(zip(*out, strict=True)) or [()] * 4
-    kinds = {"node": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
-    return pa.table({name: pa.array(c, kind) for (name, kind), c in zip(kinds.items(), columns, strict=True)})
-
-
-def repeats(documents: DataFrame) -> DataFrame:
-    """(node, n_removed, n_spans, kept) of every text that loses bytes; ``node`` is the text's xxhash64."""
+def _merged(length: int = LENGTH):
+    def merged(table: pa.Table) -> pa.Table:
+        """Rows (part, anchor, low, high) of the windows in one group of suffixes that occur twice."""
+        parts = table.column("part").to_pylist()
+        out: set[tuple[int, int, int, int]] = set()
+
+        def settle(rows: list[tuple[int, bytes, bytes, int, int]]) -> None:
+            if len(rows) > 1:
+                same, suffixes, befores, keys, runs = zip(*rows, strict=True)
+                for i, low, high in equal_windows(suffixes, befores, same, length):
+                    out.add((parts[runs[i]], keys[i], low, high))
+
+        rows: list[tuple[int, bytes, bytes, int, int]] = []
+        for row in merge([read_run(run) for run in table.column("run").to_pylist()]):
+            if row[0] < ANCHOR:
+                settle(rows)
+                rows = []
+            rows.append(row)
+        settle(rows)
+        columns = list(zip(*out, strict=True)) or [()] * 4
+        return pa.table({name: pa.array(c, pa.int32()) for name, c in zip(("part", "anchor", "low", "high"), columns, strict=True)})
+
+    return merged
+
+
+def _cut(length: int = LENGTH):
+    def cut(texts: pa.Table, windows: pa.Table) -> pa.Table:
+        """What is left of each text of one part: (node, n_removed, n_spans, kept)."""
+        found: dict[int, list[tuple[int, int]]] = {}
+        for key, low, high in zip(*(windows.column(c).to_pylist() for c in ("anchor", "low", "high")), strict=True):
+            found.setdefault(key, []).append((low, high))
+        out, seen = [], set()
+        for first, batch, part, at, _, lows, highs in _part_anchors(texts, length):
+            data = part.data.tobytes()
+            marks = np.zeros(len(data) + 1, np.int64)
+            for key, (a, lo, hi) in enumerate(zip(at.tolist(), lows.tolist(), highs.tolist(), strict=True), first):
+                around = data[lo : hi + length], a - lo
+                for low, high in [(0, length)] if around in seen else found.get(key, ()):
+                    start, end = max(lo, a - high), min(hi, a - low)
+                    if start <= end:
+                        marks[start] += 1
+                        marks[end + length] -= 1
+                seen.add(around)
+            removed = np.cumsum(marks)[:-1] > 0
+            for row, (begin, end) in enumerate(pairwise(part.offsets.tolist()), part.first):
+                gone = removed[begin:end] if batch.column("copies")[row].as_py() == 1 else np.full(end - begin, end - begin >= length)
+                if gone.any():
+                    spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+                    out.append((batch.column("node")[row].as_py(), int(gone.sum()), spans, part.data[begin:end][~gone].tobytes()))
+        columns = list(zip(*out, strict=True)) or [()] * 4
+        kinds = {"node": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
+        return pa.table({name: pa.array(c, kind) for (name, kind), c in zip(kinds.items(), columns, strict=True)})
+
+    return cut
+
+
+def repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(node, n_removed, n_spans, kept) of every text that loses bytes; ``node`` is the text's xxhash64.
+
+    ``length`` is that of the repeated strings, 2 * ANCHOR bytes or more.
+    """
+    if length < 2 * ANCHOR:
+        raise ValueError(f"repeated strings must have at least {2 * ANCHOR} bytes")
     checkpoint_root(documents.sparkSession)
     rows = documents.where("text is not null").select(F.xxhash64("text").alias("node"), "text")
     groups = group_count(rows)
-    sent = arrays.map_batches(rows, _anchor_rows, "hash long, node long")
+    sent = arrays.map_batches(rows, _anchor_rows(length), "hash long, node long")
     again = sent.groupBy("hash").count().where("count > 1").select("hash")
     hits = sent.join(again, "hash").groupBy("node").agg(F.collect_set("hash").alias("hashes"))
     near = rows.join(hits, "node").groupBy("node").agg(F.first("text").alias("text"), F.first("hashes").alias("hashes"), F.count("*").alias("copies"))
     path = work_dir(documents.sparkSession, "suffixes")
     near.withColumn("part", F.pmod("node", F.lit(groups)).cast("int")).write.mode("overwrite").parquet(path)
     staged = documents.sparkSession.read.parquet(path)
-    runs = staged.groupBy("part").applyInArrow(_send(groups), "grp int, part int, run binary")
-    windows = runs.groupBy("grp").applyInArrow(_merged, "part int, anchor int, low int, high int")
-    return staged.groupBy("part").cogroup(windows.groupBy("part")).applyInArrow(_cut, "node long, n_removed long, n_spans long, kept binary")
+    runs = staged.groupBy("part").applyInArrow(_send(groups, length), "grp int, part int, run binary")
+    windows = runs.groupBy("grp").applyInArrow(_merged(length), "part int, anchor int, low int, high int")
+    return staged.groupBy("part").cogroup(windows.groupBy("part")).applyInArrow(_cut(length), "node long, n_removed long, n_spans long, kept binary")
 
 
 def removal_digests(documents: DataFrame) -> DataFrame:
@@ -299,13 +315,13 @@ def removal_digests(documents: DataFrame) -> DataFrame:
     return rows.join(cut, "node", "left").select("doc_id", "n_bytes", none("n_removed"), none("n_spans"), F.coalesce("rest", "whole").alias("kept_sha256"))
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` with the repeated bytes cut out of ``text``, and ``n_chars`` to match if there is one.
+def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``documents`` with the bytes in repeated strings of ``length`` bytes cut out of ``text``, and ``n_chars`` to match if there is one.
 
     A cut can go through a character; what is left of it goes as well. Rows stay even if nothing
     is left of their text.
     """
-    cut = repeats(documents).select(F.col("node").alias("cut_node"), "kept")
+    cut = repeats(documents, length).select(F.col("node").alias("cut_node"), "kept")
     text = F.coalesce(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")), documents["text"])
     own = {"text": text.alias("text")} | ({"n_chars": F.length(text).cast(documents.schema["n_chars"].dataType).alias("n_chars")} if "n_chars" in documents.columns else {})
     joined = documents.join(cut, F.xxhash64(documents["text"]) == cut["cut_node"], "left")

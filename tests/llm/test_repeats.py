@@ -56,14 +56,22 @@ def test_bytes_in_repeated_strings_go(spark):
     assert Counter(map(tuple, suffixes.removal_digests(spark.createDataFrame(rows, SCHEMA)).collect())) == expected
 
 
+def test_length_of_repeated_strings_can_be_chosen(spark):
+    rows = [r for r in short_documents() if (r[1] or "").isascii()]
+    texts = [r[1] or "" for r in rows]
+    cut = suffixes.without_repeats(spark.createDataFrame(rows, SCHEMA), 250)
+    expected = ["".join(c for c, g in zip(t, gone) if not g) for t, gone in zip(texts, removed(texts, 250))]
+    assert Counter(r.text or "" for r in cut.collect()) == Counter(expected)
+
+
 def test_row_order_does_not_move_cuts():
     passage = prose(2, 120)
     texts = [f"{prose(k, 90)} {passage[k:]} {prose(k + 50, 90)}".encode() for k in range(12)]
     hashes = np.unique(np.concatenate([suffixes.anchors(t)[1] for t in arrays.text_slices(pa.array([t.decode() for t in texts]))])).view(np.int64)
     columns = {"node": range(12), "text": [t.decode() for t in texts], "hashes": [hashes] * 12, "copies": [1] * 12, "part": [0] * 12}
     part = pa.table({name: pa.array(list(column)) for name, column in columns.items()})
-    windows = suffixes._merged(suffixes._send(1)(part))
-    kept = {row["node"]: row["kept"] for row in suffixes._cut(part.take(list(range(11, -1, -1))), windows).to_pylist()}
+    windows = suffixes._merged()(suffixes._send(1)(part))
+    kept = {row["node"]: row["kept"] for row in suffixes._cut()(part.take(list(range(11, -1, -1))), windows).to_pylist()}
     assert kept == {k: bytes(b for b, g in zip(t, gone) if not g) for k, (t, gone) in enumerate(zip(texts, removed(texts, suffixes.LENGTH)))}
 
 
