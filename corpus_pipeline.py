@@ -14,6 +14,9 @@ from saleslake.llm.jobs import tokenizer_file
 from saleslake.session import work_dir
 from saleslake.sources.tables import read_table
 
+#: Repeated strings from this length on are cut: about 50 short words.
+REPEATED_BYTES = 250
+
 
 def reject_unlikely(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that read like trusted ones to the character model trained on these."""
@@ -26,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents without strings of 400 bytes that also start elsewhere."""
-    return suffixes.without_repeats(docs)
+    """The documents without strings of ``REPEATED_BYTES`` that also start elsewhere."""
+    return suffixes.without_repeats(docs, REPEATED_BYTES)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
