@@ -20,13 +20,18 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslake.session import checkpoint_root
 
 BLOCK = 4 << 20
+#: Bytes that one task copies, about, and what opening a file counts for.
+TASK_BYTES = 512 << 20
+FILE_BYTES = 1 << 20
+#: Groups of files in which sizes are summed up.
+SLOTS = 1024
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -196,23 +201,39 @@ class CopyFailed(RuntimeError):
     pass
 
 
-def copy_files(
-    spark: SparkSession,
-    pairs: DataFrame,
-    src_root: str,
-    dst_root: str,
-    manifest_path: str,
-    tasks: int | None = None,
-) -> DataFrame:
-    """Copy ``(source_path, target_path)`` pairs byte for byte and write the manifest once.
+def deal_by_size(pairs: DataFrame, share: int = TASK_BYTES) -> DataFrame:
+    """Deal files (source_path, bytes) to tasks by running sums of their sizes.
+
+    A task gets ``share`` bytes and at most one file more, so no task is much longer than the
+    others unless a single file is, and a task that is repeated copies little again. An opened
+    file counts as ``FILE_BYTES`` more. The sums are taken in slots, so no task sorts all files.
+    """
+    if "bytes" not in pairs.columns:
+        pairs = pairs.withColumn("bytes", F.lit(0).cast("long"))
+    weight = F.coalesce(F.col("bytes"), F.lit(0)) + FILE_BYTES
+    sized = pairs.withColumns({"slot": F.pmod(F.xxhash64("source_path"), F.lit(SLOTS)), "weight": weight})
+    slots = sized.groupBy("slot").agg(F.sum("weight").alias("total"))
+    before = F.sum("total").over(Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
+    slots = slots.select(F.col("slot").alias("of_slot"), F.coalesce(before, F.lit(0)).alias("start"), "total")
+    in_slot = Window.partitionBy("slot").orderBy("source_path").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.coalesce(F.sum("weight").over(in_slot), F.lit(0))
+    total = slots.agg(F.sum("total")).first()[0] or 0
+    placed = sized.withColumn("place", place).join(slots, F.col("slot") == F.col("of_slot"))
+    task = F.floor((F.col("start") + F.col("place")) / share).cast("int")
+    return placed.withColumn("task", task).repartitionById(total // share + 1, "task").select(*pairs.columns)
+
+
+def copy_files(spark: SparkSession, pairs: DataFrame, src_root: str, dst_root: str, manifest_path: str) -> DataFrame:
+    """Copy files (source_path, target_path) byte for byte and write the manifest once.
+
+    A column ``bytes`` with their sizes serves to deal them evenly to tasks.
 
     Each file is streamed to a hidden temporary name beside its target and then renamed,
     so a retried task never leaves a partial target. Same-named targets are replaced and
     other files are left alone. The manifest is written before failures are reported, and
     the job raises if any file failed.
     """
-    tasks = tasks or spark.sparkContext.defaultParallelism
-    copied = pairs.repartition(tasks).mapInArrow(_copier(src_root, dst_root), MANIFEST_SCHEMA)
+    copied = deal_by_size(pairs).mapInArrow(_copier(src_root, dst_root), MANIFEST_SCHEMA)
     copied.write.mode("overwrite").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     failed = manifest.where(F.col("status") != "copied")
@@ -236,6 +257,7 @@ def copy_zone(
     pairs = listing.select(
         F.concat(F.lit(f"{source_zone}/"), F.col("path")).alias("source_path"),
         F.concat(F.lit(f"{target_zone}/"), F.col("path")).alias("target_path"),
+        "bytes",
     )
     return copy_files(spark, pairs, lake_root, lake_root, manifest_path).drop("error")
 
