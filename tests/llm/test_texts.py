@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -52,11 +53,24 @@ def page_text(body: str, path: str | None = None) -> str:
     return html.text_at(html.containers(f"<html><body><nav><a href='/'>Home</a></nav>{body}<footer>(c)</footer></body></html>"), path)
 
 
+def test_formulas_belong_to_the_text():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding='application/x-tex'>x=2</annotation></math>"
+    assert page_text(f"<article><p>Area is {formula} big.</p></article>") == "Area is x=2 big."
+
+
+@pytest.mark.parametrize("part", ["<a href=\"x><b y='z ", "<p class='a\">", "<div>x", "<ul><li>x", "<a", "<!", "<!--", "<ul><div>x</div>", "</b>"])
+def test_broken_pages_are_read_in_linear_time(part):
+    began = time.process_time()
+    page_text("<a>t<b \"" + part * (1_000_000 // len(part)))
+    page_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 30  # quadratic work takes an hour
+
+
 def test_main_text_keeps_what_stands_beside_the_longest_section():
     long = prose(1, 200)
     page = f"<main><p>Intro.</p><section>{long}</section></main>"
-    assert page_text(page) == page_text(page, "body/main/section") == f"Intro. {long}"
-    assert page_text(f"<div class='a'>{long}</div><div class='b'>Short.</div>", "body/div.b").startswith(long)
+    assert page_text(page) == page_text(page, "body main section") == f"Intro. {long}"
+    assert page_text(f"<div class='a'>{long}</div><div class='b'>Short.</div>", "body div.b").startswith(long)
 
 
 @pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "no-comments", "ad-free"])
@@ -155,6 +169,13 @@ def test_questions_are_found_word_for_word(spark):
     assert {(r.doc_id, r.item_id): r.n_windows for r in decontaminate.matches(frame, benchmark).collect()} == {(0, 0): 3, (1, 1): 1, (2, 2): 1, (3, 3): 3}
 
 
+def test_questions_of_few_words_must_be_whole_sentences(spark):
+    texts = ["He saw the house.", "A list:\nthe\nand more", "Do you live in Paris?", "Where? Paris.", "Now, who am I", "who am I", "so Who am I? asked", None, "?", "the"]
+    frame = spark.createDataFrame([(k, text, None, None) for k, text in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(0, "the"), (1, "Paris?"), (2, "Who am I?"), (3, ""), (4, "?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.matches(frame, benchmark).collect()} == {(1, 0), (9, 0), (3, 1), (5, 2), (6, 2)}
+
+
 def test_foreign_words_stand_out(spark):
     good = [(k, prose(k, 200), "en", None) for k in range(400)]
     bad = [(k, prose(k, 100) + " xywhuzz qquux " + prose(k + 1, 100), "en", None) for k in range(400, 430)]
