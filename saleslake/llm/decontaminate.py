@@ -7,7 +7,9 @@ consistent: the same benchmark value always stands against the same document val
 other way round.
 
 Windows of the plain words are joined as well, whatever they hold, so every question that stands
-in a document word for word is found: also one made of numbers or names, and one of a few words.
+in a document word for word is found: also one made of numbers or names. A question of fewer than
+``LEAST_WORDS`` words counts only where it stands as a whole sentence or line, so that ``the`` doesn't match
+every text. From a capital to a question mark, two words or more are a sentence wherever they stand.
 
 A Bloom filter of fixed size over the benchmark's windows goes to the tasks first, so only
 documents' windows that may match are shuffled.
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +59,23 @@ def _fold(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return data + np.uint8(32) * (plain | accented), capital
 
 
-def template(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template value and own hash of every word, and each row's first word (with a last bound)."""
+class Template(NamedTuple):
+    """The words of some texts. ``rows`` and ``opening`` have one more entry for the end of all words."""
+
+    value: np.ndarray  #: the word's hash, or its placeholder
+    own: np.ndarray  #: the word's hash
+    rows: np.ndarray  #: first word of each text
+    opening: np.ndarray  #: whether a sentence or line begins at the word
+    capital: np.ndarray  #: whether it begins with a capital
+    asks: np.ndarray  #: whether a question mark follows it
+
+    def sentences(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Which of the windows are a whole sentence or line."""
+        question = self.capital[at] & self.asks[at + size - 1] & (size > 1)
+        return (self.opening[at] | question) & self.opening[at + size]
+
+
+def template(texts: arrays.Texts) -> Template:
     data, capital = _fold(texts.data)
     spans = arrays.words(texts)
     solid = np.flatnonzero(~_SPACE_OR_MARK[data])
@@ -78,7 +96,9 @@ def template(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     value = np.where(capital[starts] & ~opening, NAME, own)
     value[follows & np.isin(own, _UNIT_HASHES)] = UNIT
     value[number] = NUMBER
-    return value, own, rows
+    follow = np.minimum(np.append(before[1:], len(data)), np.repeat(texts.offsets[1:], np.diff(rows)))
+    marks = np.concatenate([[0], np.cumsum(data == ord("?"))])
+    return Template(value, own, rows, np.append(opening, True), capital[starts], marks[follow] > marks[ends])
 
 
 def _hash_words(names: list[str]) -> np.ndarray:
@@ -96,7 +116,8 @@ def _windows(texts: arrays.Texts, sizes: list[int], whole: bool, keep=None) -> I
     Templates must hold words in at least half of their places. A window of plain words has no
     slots; ``template`` is the hash by which it is found as a template too, if there is one.
     """
-    value, own, rows = template(texts)
+    words = template(texts)
+    value, own, rows = words.value, words.own, words.rows
     slots = np.concatenate([[0], np.cumsum(value <= UNIT)])
     for size in sizes:
         typed, at = arrays.window_hashes(value, rows, size)
@@ -104,6 +125,8 @@ def _windows(texts: arrays.Texts, sizes: list[int], whole: bool, keep=None) -> I
         row = np.searchsorted(rows, at, side="right") - 1
         good = (2 * (slots[at + size] - slots[at]) <= size) & (size >= LEAST_WORDS)
         fits = np.diff(rows)[row] == size if whole and size < WINDOW else np.ones(len(at), bool)
+        if size < LEAST_WORDS:
+            fits &= words.sentences(at, size)
         wanted = lambda hashes: fits if keep is None else fits & keep(hashes)
         for k in np.flatnonzero(good & wanted(typed)):
             part = slice(at[k], at[k] + size)
@@ -141,7 +164,7 @@ def window_sizes(benchmark: DataFrame) -> list[int]:
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in arrays.text_slices(batch.column("text")):
-                yield pa.RecordBatch.from_pydict({"n": pa.array(np.diff(template(texts)[2]), pa.int64())})
+                yield pa.RecordBatch.from_pydict({"n": pa.array(np.diff(template(texts).rows), pa.int64())})
 
     short = arrays.map_batches(benchmark.select("text"), lengths, "n long").where(F.col("n").between(1, WINDOW - 1)).distinct()
     return [WINDOW, *sorted(r[0] for r in short.collect())]
