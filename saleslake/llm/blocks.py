@@ -64,12 +64,13 @@ def _probes(groups: int):
         group = lambda h: (h >> np.uint64(40)) % np.uint64(groups)
         cuts = [np.argsort(group(h), kind="stable") for h in (distinct, double, blocks)]
         bounds = [np.searchsorted(group(h)[c], np.arange(groups + 1)) for h, c in zip((distinct, double, blocks), cuts, strict=True)]
-        for g in range(groups):
+        for g in np.unique(group(distinct)).tolist():  # each block is a probe too
             once, twice, own = (c[b[g] : b[g + 1]] for c, b in zip(cuts, bounds, strict=True))
             packed = [arrays.pack_sorted(np.unique(h[c] & low)) for h, c in ((distinct, once), (double, twice))]
             out.append((g, *packed, (blocks[own] & low).tobytes(), nodes[own].tobytes(), numbers[own].tobytes()))
+        columns = list(zip(*out, strict=True)) or [()] * 6
         kinds = [pa.int32()] + [pa.binary()] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names=["grp", "once", "twice", "blocks", "nodes", "numbers"])
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["grp", "once", "twice", "blocks", "nodes", "numbers"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes, index, gathered = [], [], 0
