@@ -9,9 +9,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslake.functions.dates import UTC
-from saleslake.operators import enrich, sales
+from saleslake.operators import enrich, order_sets, sales
 from saleslake.plans import lake as lake_jobs
 from saleslake.session import work_dir
 from saleslake.sources import tables, versions
@@ -59,6 +60,12 @@ def daily_sales_in_zone(spark: SparkSession, tables_dir: str, zone: str = "Austr
     return sales.daily_sales(enriched_lines(spark, tables_dir), zone)
 
 
+def monthly_order_counts(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
+    """Distinct orders per month, channel and currency, counted from the stored order sets of the daily groups."""
+    sets = _write_gold(spark, order_sets.order_sets(enriched_lines(spark, tables_dir)), "order_sets", gold_root)
+    return order_sets.count_orders(sets, F.trunc("order_date", "month").alias("month"), "channel", "order_currency")
+
+
 def _write_gold(spark: SparkSession, df: DataFrame, name: str, gold_root: str | None) -> DataFrame:
     path = f"{(gold_root or work_dir(spark, 'gold')).rstrip('/')}/{name}"
     return versions.replace(df, path)

@@ -266,6 +266,14 @@ from enriched
 group by all
 """
 
+MONTHLY_ORDER_COUNTS = f"""
+with {ENRICHED}
+select cast(date_trunc('month', order_date) as date) as month, channel, order_currency, count(distinct order_id) as order_count
+from enriched
+where order_id is not null
+group by all
+"""
+
 INCREMENTAL_ORDERS_ENRICHED = f"""
 with {ENRICHED.replace("currency, payment_method, channel\n    from order_lines", "currency, payment_method, channel, source_file\n    from order_lines").replace("o.currency as order_currency, o.payment_method, o.channel,", "o.currency as order_currency, o.payment_method, o.channel, o.source_file,")}
 select source_file, order_id, order_timestamp, customer_id, product_id, quantity, order_unit_price,

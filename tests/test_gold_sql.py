@@ -21,6 +21,7 @@ CASES = [
     (gold.true_order_totals, gold_sql.TRUE_ORDER_TOTALS),
     (gold.inactive_product_sales, gold_sql.INACTIVE_PRODUCT_SALES),
     (gold.top_products_per_category, gold_sql.TOP_PRODUCTS_PER_CATEGORY),
+    (gold.monthly_order_counts, gold_sql.MONTHLY_ORDER_COUNTS),
 ]
 
 
