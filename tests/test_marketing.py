@@ -1,6 +1,9 @@
 """Open-ended marketing jobs: held-out accuracy, brute-force scores and rule consistency."""
 
+import itertools
 import math
+import random
+from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -53,6 +56,28 @@ def test_recommendation_scores_match_brute_force(spark):
             assert got[(cust, p)][0] == rank and abs(got[(cust, p)][1] - scores[p]) < 1e-9
 
 
+def test_recommendations_are_exact_however_few_neighbours_are_scored_first(spark):
+    # Made-up shop: product p00 sells with every other product, the rest in small groups.
+    pick = random.Random(5)
+    names = [f"p{n:02}" for n in range(40)]
+    pairs = [(a, b, pick.randint(1, 9), 50, 10) for a, b in itertools.combinations(names, 2) if a == "p00" or pick.random() < 0.1]
+    own = {f"c{c}": {p: (float(pick.randint(1, 9)), pick.random() < 0.5) for p in pick.sample(names, c % 7 + 1) + ["p00"]} for c in range(30)}
+    inter = spark.createDataFrame([(c, p, *v) for c, items in own.items() for p, v in items.items()], "customer_id string, product_id string, weight double, purchased boolean")
+    frame = spark.createDataFrame(pairs, "product_a string, product_b string, together bigint, orders_a bigint, orders_b bigint")
+    expected = {}
+    for c, items in own.items():
+        scores = Counter()
+        for a, b, n, x, y in pairs:
+            for item, other in ((a, b), (b, a)):
+                if item in items and not items.get(other, (0, False))[1]:
+                    scores[other] += items[item][0] * n / math.sqrt(x * y)
+        expected[c] = sorted((round(s, 9) for s in scores.values()), reverse=True)[:3]
+        own[c] = scores
+    rows = marketing.product_recommendations(inter, frame, k=3, nearest=4).collect()
+    assert all(abs(r.score - own[r.customer_id][r.product_id]) < 1e-9 for r in rows)
+    assert {c: [round(r.score, 9) for r in sorted(rows, key=lambda r: r.rank) if r.customer_id == c] for c in expected} == expected
+
+
 def test_segments_follow_their_rules(spark, sf001):
     rows = marketing_jobs.customer_segments(spark, sf001).collect()
     assert rows
