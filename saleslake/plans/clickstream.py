@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from saleslake.functions import casts
 from saleslake.functions.dates import month_start
 from saleslake.operators import approx, attribution, events, orders, sampling
+from saleslake.operators.deal import deal_lines
 from saleslake.operators.enrich import type_orders
 from saleslake.plans.gold import enriched_lines
 from saleslake.sources import tables
@@ -71,7 +72,7 @@ SAMPLE_COLUMNS = ["order_id", "order_timestamp", "customer_id", "product_id", "q
 def stratified_order_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample of enriched lines; each category is sampled at the same rate."""
     lines = enriched_lines(spark, tables_dir).select(*SAMPLE_COLUMNS)
-    return sampling.bernoulli_sample(lines, fraction, seed)
+    return sampling.bernoulli_sample(deal_lines(lines), fraction, seed)
 
 
 def utm_last_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
