@@ -1,7 +1,9 @@
 """Lines are dealt over the tasks before they are grouped by order, however few files hold them."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from saleslake.operators import sales
 from saleslake.operators.deal import deal_lines
 from saleslake.plans import clickstream
 
@@ -32,5 +34,12 @@ def test_lines_of_one_file_reach_many_partitions(spark):
     assert sorted(dealt.collect()) == sorted(_lines(spark).collect())
 
 
+@pytest.mark.parametrize(
+    "job", [sales.daily_sales]
+)
+def test_groups_by_order_are_formed_where_lines_are_dealt(spark, job):
+    _assert_grouped_where_dealt(job(_lines(spark)))
+
+
 def test_sample_is_drawn_where_lines_are_dealt(spark, sf0001):
     _assert_grouped_where_dealt(clickstream.stratified_order_sample(spark, sf0001))
