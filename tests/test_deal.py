@@ -35,7 +35,7 @@ def test_lines_of_one_file_reach_many_partitions(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [sales.daily_sales, sales.daily_category_revenue, sales.true_order_totals]
+    "job", [sales.daily_sales, sales.daily_category_revenue, sales.true_order_totals, sales.customer_value]
 )
 def test_groups_by_order_are_formed_where_lines_are_dealt(spark, job):
     _assert_grouped_where_dealt(job(_lines(spark)))
