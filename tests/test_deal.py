@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from saleslake.operators import sales
 from saleslake.operators.deal import deal_lines
 from saleslake.plans import clickstream
+from saleslake.streaming import orders as order_streams
 
 
 def _lines(spark):
@@ -35,7 +36,7 @@ def test_lines_of_one_file_reach_many_partitions(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [sales.daily_sales, sales.daily_category_revenue, sales.true_order_totals, sales.customer_value]
+    "job", [sales.daily_sales, sales.daily_category_revenue, sales.true_order_totals, sales.customer_value, order_streams.customer_value_partials]
 )
 def test_groups_by_order_are_formed_where_lines_are_dealt(spark, job):
     _assert_grouped_where_dealt(job(_lines(spark)))
