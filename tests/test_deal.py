@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from saleslake.operators import sales
+from saleslake.operators import enrich, sales
 from saleslake.operators.deal import deal_lines
 from saleslake.plans import clickstream
 from saleslake.streaming import orders as order_streams
@@ -44,3 +44,19 @@ def test_groups_by_order_are_formed_where_lines_are_dealt(spark, job):
 
 def test_sample_is_drawn_where_lines_are_dealt(spark, sf0001):
     _assert_grouped_where_dealt(clickstream.stratified_order_sample(spark, sf0001))
+
+
+def test_sorted_join_of_lines_and_customers_is_not_bound_to_few_partitions(spark):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    previous = {name: spark.conf.get(name, None) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        facts = spark.range(20_000).select(F.col("id").cast("string").alias("order_id"), (F.col("id") % 5000).cast("string").alias("customer_id"))
+        customers = spark.range(5000).select(F.col("id").cast("string").alias("__c_id"), F.lit("AU").alias("country"))
+        joined = enrich.left_join_dimension(facts, customers, "customer_id", "__c_id", ["order_id"])
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 20_000 and max(sizes) < 1000  # the session has 8 shuffle partitions
+    finally:
+        for name, value in previous.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
