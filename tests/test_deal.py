@@ -60,3 +60,9 @@ def test_sorted_join_of_lines_and_customers_is_not_bound_to_few_partitions(spark
     finally:
         for name, value in previous.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_totals_at_several_levels_are_grouped_after_lines_are_dealt(spark):
+    plan = sales.sales_rollup(_lines(spark))._jdf.queryExecution().executedPlan().toString()
+    dealt = [k for k, line in enumerate(plan.splitlines()) if "Exchange hashpartitioning" in line and "order_id#" in line and "REPARTITION_BY_NUM" in line]
+    assert dealt and all(k < dealt[0] for k, line in enumerate(plan.splitlines()) if "HashAggregate" in line), plan
