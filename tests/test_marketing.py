@@ -96,3 +96,27 @@ def test_propensity_beats_chance_on_the_held_out_month(spark, sf001):
     row = scored.agg(F.min("propensity_30d"), F.max("propensity_30d"), F.first("held_out_auc")).first()
     assert 0.0 <= row[0] <= row[1] <= 1.0
     assert row[2] > 0.55
+
+
+def test_propensity_snapshots_share_one_reading_of_the_events(spark, tmp_path, monkeypatch):
+    # Made-up shop: customer c orders every five days until day 40 + 3 * c and looks at a page each time.
+    def write(name, rows):
+        columns = [(F.col(c) if c in rows.columns else F.lit(None).cast("string")).alias(c) for c in tables.DECLARED[name]]
+        rows.select(*columns).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    moment = F.date_format(F.timestamp_seconds(1_760_000_000 + F.col("id") * 8640), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    ids = spark.range(2000).where("id / 10 < 40 + 3 * (id % 50)")
+    visits = ids.select(F.concat(F.lit("c"), F.col("id") % 50).alias("customer_id"), F.col("id").cast("string").alias("order_id"), moment.alias("order_timestamp"), F.lit("1").alias("quantity"))
+    seen = visits.select("customer_id", F.col("order_id").alias("event_id"), F.col("order_timestamp").alias("event_timestamp"), F.lit("page_view").alias("event_type"))
+    write("order_lines", visits)
+    write("web_events", seen.unionByName(seen))
+    write("customer_master", visits.select("customer_id").distinct().withColumn("loyalty_tier", F.lit("gold")))
+
+    calls = []
+    dedup = marketing.event_dedup
+    monkeypatch.setattr(marketing, "event_dedup", lambda *args, **named: calls.append(1) or dedup(*args, **named))
+    found = {r.customer_id: r for r in marketing_jobs.repeat_purchase_propensity(spark, str(tmp_path)).collect()}
+    assert len(calls) == 1 and len(found) == 50
+    assert found["c49"].web_events_30d == 6
+    assert found["c0"].web_events_30d == 0 and found["c0"].orders_to_date == 8
+    assert found["c49"].propensity_30d > 0.5 > found["c0"].propensity_30d
