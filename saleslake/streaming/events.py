@@ -7,14 +7,14 @@ of the two, so a copy is always recognised and no late event is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslake import schemas
 from saleslake.functions import casts
 from saleslake.functions.dates import local_date
-from saleslake.operators.events import gap_sessions
+from saleslake.operators.events import BUCKET_SECONDS, SESSION_GAP_SECONDS
 from saleslake.streaming.upsert import RangeUpsert, part_column, run_available
 
 LATENESS = "4 days"
@@ -94,16 +94,33 @@ def session_partials(batch: DataFrame) -> DataFrame:
     return typed.select("session_id", "event_id", "event_ts", "event_type").distinct()
 
 
+def _numbered(rows: DataFrame, keys: list[str], begin: str, end: str) -> DataFrame:
+    """Add ``piece``: the same number for rows of one key with no idle time over ``SESSION_GAP_SECONDS`` between them."""
+    order = Window.partitionBy(*keys).orderBy(begin)
+    idle = F.unix_micros(begin) - F.unix_micros(F.lag(end).over(order))
+    marked = rows.withColumn("breaks", F.coalesce(idle > SESSION_GAP_SECONDS * 1_000_000, F.lit(False)))
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    return marked.withColumn("piece", F.count_if("breaks").over(so_far)).drop("breaks")
+
+
 def sessions_from_partials(partials: DataFrame) -> DataFrame:
-    events = partials.dropDuplicates(["event_id"])
-    pieces = gap_sessions(events, "session_id")
-    return pieces.groupBy(*part_column(partials), "session_id", "session_start").agg(
+    """Pieces are formed within ``BUCKET_SECONDS`` first, then joined where they go on in a later bucket.
+
+    So events are sorted once, and a session with very many of them is spread over tasks.
+    """
+    keys = [*part_column(partials), "session_id"]
+    bucket = F.floor(F.unix_micros("event_ts") / (BUCKET_SECONDS * 1_000_000))
+    events = partials.dropDuplicates(["event_id"]).where(F.col("event_ts").isNotNull()).withColumn("bucket", bucket)
+    short = _numbered(events, [*keys, "bucket"], "event_ts", "event_ts").groupBy(*keys, "bucket", "piece").agg(
         F.min("event_ts").alias("started_at"),
         F.max("event_ts").alias("ended_at"),
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("event_type") == "add_to_cart", 1)).alias("cart_adds"),
         F.count(F.when(F.col("event_type") == "checkout", 1)).alias("checkouts"),
-    ).drop("session_start")
+    )
+    counts = [F.sum(c).alias(c) for c in ("events", "cart_adds", "checkouts")]
+    whole = _numbered(short.drop("bucket", "piece"), keys, "started_at", "ended_at").groupBy(*keys, "piece")
+    return whole.agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *counts).drop("piece")
 
 
 def session_activity_upsert(root: str) -> RangeUpsert:

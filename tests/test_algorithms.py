@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from saleslake.operators import attribution, customers, events, generate, ranking, sampling
+from saleslake.streaming.events import sessions_from_partials
 
 BASE = datetime(2026, 1, 1)
 
@@ -162,3 +163,15 @@ def test_identity_groups_follow_a_long_chain(spark):
     got = {r["customer_id"]: (r["group_id"], r["group_size"]) for r in customers.customer_identity_groups(df).collect()}
     assert got["D01"] == ("D01", 1)
     assert {v for k, v in got.items() if k != "D01"} == {("C00", 61)}
+
+
+def test_session_pieces_go_on_over_bucket_bounds(spark):
+    # Made-up events: seconds after a bucket's start, 21,600 to a bucket; a piece ends after 1,800 idle seconds.
+    times = [0, 1800, 3601, 21_000, 21_599, 21_600, 23_400, 25_201, 43_199, 43_200 + 1799, 43_200 + 3601]
+    rows = [(s, f"{s}-{t}", t, "checkout" if t == 21_600 else "page_view") for s in ("a", "b") for t in times] + [("a", "none", None, "page_view")]
+    events = spark.createDataFrame(rows, "session_id string, event_id string, t long, event_type string").withColumn("event_ts", F.timestamp_seconds("t"))
+    pieces = sessions_from_partials(events.drop("t")).select("session_id", F.unix_seconds("started_at"), F.unix_seconds("ended_at"), "events", "cart_adds", "checkouts")
+    expected = [(0, 1800, 2, 0, 0), (3601, 3601, 1, 0, 0), (21_000, 23_400, 4, 0, 1), (25_201, 25_201, 1, 0, 0), (43_199, 44_999, 2, 0, 0), (46_801, 46_801, 1, 0, 0)]
+    assert sorted(map(tuple, pieces.collect())) == [(s, *piece) for s in ("a", "b") for piece in expected]
+    plan = pieces._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 3, plan
