@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from saleslake import schemas
 from saleslake.operators import enrich, sales
 from saleslake.plans import gold, quality
 from saleslake.sources import tables
@@ -47,6 +48,20 @@ def test_dimension_scans_are_pruned(spark, sf001):
     assert "ReadSchema: struct<product_id:string,category:string>" in text
 
 
+def test_customers_are_never_held_whole_by_a_task(spark, tmp_path):
+    # made-up ids: their file is far smaller than the hash table that a broadcast would put in every task
+    text = lambda names: [F.lit("2026-06-01T00:00:00Z" if c == "order_timestamp" else "1").alias(c) for c in names]
+    ids = spark.range(50_000).select(F.concat(F.lit("C"), "id").alias("customer_id"))
+    ids.select("*", *text(schemas.CUSTOMER_FIELDS[1:])).write.parquet(str(tmp_path / "customers"))
+    customers = spark.read.parquet(str(tmp_path / "customers"))
+    lines = ids.limit(20).select("customer_id", *text([c for c in schemas.ORDER_FIELDS if c != "customer_id"]))
+    products = spark.range(1).select(*text(schemas.PRODUCT_FIELDS))
+    sold = sales.daily_sales(enrich.enrich(lines, customers, products))
+    assert [r.order_count for r in sold.collect()] == [1]
+    joins = re.findall(r"(\w+Join)[^\n]*__customer_id_join", plan(sold))
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_top_k_ranks_inside_buckets_first(spark):
     df = spark.range(1000).select((F.col("id") % 2).alias("g"), F.col("id").cast("string").alias("id"), F.rand(1).alias("v"))
     from saleslake.operators.ranking import top_k
