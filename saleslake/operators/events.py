@@ -235,7 +235,7 @@ def enrich_events(sessionized: DataFrame, customers: DataFrame, products: DataFr
     categories = product_categories(products).withColumnRenamed("product_id", "__p_id")
     people = customers.select(F.col("customer_id").alias("__c_id"), "country", "loyalty_tier")
     joined = left_join_dimension(events, categories, "product_id", "__p_id", ["event_id"])
-    return left_join_dimension(joined, people, "customer_id", "__c_id", ["event_id"]).select(
+    return left_join_dimension(joined, people.hint("merge"), "customer_id", "__c_id", ["event_id"]).select(
         "event_id", "event_ts", "session_key", "customer_id", "event_type", "page", "product_id",
         "search_term", "device", "utm_source", "category", "country", "loyalty_tier",
     )

@@ -42,7 +42,7 @@ def join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = tables.customer_master(spark, tables_dir).select(
         F.col("customer_id").alias("__c_id"), "first_name", "last_name", "email", "country", "state", "loyalty_tier"
     )
-    return enrich.left_join_dimension(cast_orders(spark, tables_dir), c, "customer_id", "__c_id", ["order_id", "product_id"])
+    return enrich.left_join_dimension(cast_orders(spark, tables_dir), c.hint("merge"), "customer_id", "__c_id", ["order_id", "product_id"])
 
 
 def join_products(spark: SparkSession, tables_dir: str) -> DataFrame:
